@@ -163,7 +163,8 @@ def stored_keys(stored: DataFrame) -> DataFrame:
 
 def new_bars(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """Winning landed bars whose key is not stored yet; stored rows never change."""
-    return winners.join(stored_keys(stored), ["symbol", "trade_date"], "left_anti")
+    new = winners.join(stored_keys(stored), ["symbol", "trade_date"], "left_anti")
+    return new.select(*winners.columns)
 
 
 def load_stats(status: DataFrame, inserted: DataFrame) -> DataFrame:
