@@ -28,14 +28,12 @@ def unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
-def field_named(fields: Column, names: Column, name: str) -> Column:
-    """The unquoted field at the first position of ``name`` in the header.
+def field_at(fields: Column, pos: Column) -> Column:
+    """The unquoted field at 1-based ``pos`` (0 meaning absent).
 
-    NULL when the header lacks the name, the line is too short or the field
-    is empty.
+    NULL when the position is 0, the line is too short or the field is empty.
     """
-    pos = F.array_position(names, F.lit(name))
-    raw = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
+    raw = F.when(pos > 0, F.try_element_at(fields, pos))
     return F.nullif(unquote(raw), F.lit(""))
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart import schemas
-from tickmart.functions.csvtext import field_named, split_fields
+from tickmart.sources import tables
+from tickmart.functions.csvtext import field_at, split_fields
 
 # File names the loader picks up: <anything>_raw_<anything>.csv
 LANDING_NAME = r"^.*_raw_.*\.csv$"
@@ -59,27 +60,42 @@ def validate_landing_headers(files: DataFrame) -> DataFrame:
     return checked.where(F.size("missing") > 0)
 
 
+def header_positions(files: DataFrame) -> DataFrame:
+    """Per listed file: the 1-based position of each landing name (0 if absent),
+    the header's field count, and whether all eight names are present."""
+    names = header_names(F.col("header"))
+    return listed_files(files).select(
+        "path",
+        *[F.array_position(names, F.lit(c)).cast("int").alias(f"_p_{c}") for c in schemas.LANDING_COLUMNS],
+        F.size(names).cast("int").alias("header_count"),
+        (F.size(missing_columns(F.col("header"))) == 0).alias("header_complete"),
+    )
+
+
 def read_landing_csv(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every data line of a listed file as named text fields.
 
-    The header travels with each line through a join on ``path``; the file
-    inventory grows with files, not lines, and AQE broadcasts it when its
-    runtime size is small, otherwise both sides shuffle on ``path``.
+    Header positions are worked out once per file and travel with each line
+    through a join on ``path``; the file inventory grows with files, not
+    lines, and AQE broadcasts it when its runtime size is small, otherwise
+    both sides shuffle on ``path``. Each line is then split once.
     """
-    listed = listed_files(files).select("path", "header")
-    joined = lines.join(listed, "path")
-    names = header_names(F.col("header"))
-    fields = split_fields(F.col("line"))
-    with_arrays = joined.select("path", "line_no", names.alias("_names"), fields.alias("_fields"))
-    return with_arrays.select(
+    joined = tables.spread(lines, "path").join(header_positions(files), "path")
+    split = joined.select(
+        "path",
+        "line_no",
+        split_fields(F.col("line")).alias("_fields"),
+        *[f"_p_{c}" for c in schemas.LANDING_COLUMNS],
+        "header_count",
+        "header_complete",
+    )
+    return split.select(
         "path",
         "line_no",
-        *[field_named(F.col("_fields"), F.col("_names"), c).alias(c) for c in schemas.LANDING_COLUMNS],
+        *[field_at(F.col("_fields"), F.col(f"_p_{c}")).alias(c) for c in schemas.LANDING_COLUMNS],
         F.size("_fields").cast("int").alias("field_count"),
-        F.size("_names").cast("int").alias("header_count"),
-        (F.size(F.array_except(
-            F.array(*[F.lit(c) for c in schemas.LANDING_COLUMNS]), F.col("_names")
-        )) == 0).alias("header_complete"),
+        "header_count",
+        "header_complete",
     )
 
 
