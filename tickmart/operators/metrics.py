@@ -162,27 +162,33 @@ def monthly_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def single_company(name: str = "company_name") -> Column:
-    """The group's one company name; a second name fails the job."""
-    low, high = F.min(name), F.max(name)
-    return F.when(
-        low == high, low
-    ).otherwise(
-        F.raise_error(
-            F.concat(
-                F.lit("a symbol-month carries more than one company name: "),
-                F.coalesce(low, F.lit("NULL")),
-                F.lit(" / "),
-                F.coalesce(high, F.lit("NULL")),
-            )
+def one_company_per_month(names: Column) -> Column:
+    """Fails the job when a symbol-month carries more than one company name.
+
+    ``names`` is the number of distinct names in the row's symbol-month.
+    """
+    return F.when(names > 1, F.raise_error(
+        F.concat(
+            F.lit("a symbol-month carries more than one company name: "),
+            F.col("symbol"),
+            F.lit(" "),
+            F.col("month_start").cast("string"),
         )
-    )
+    ))
 
 
 def monthly_aggregates(daily: DataFrame) -> DataFrame:
-    """One row per (symbol, month_start) with the monthly mart's values."""
-    grouped = daily.groupBy("symbol", month_start(F.col("trade_date")).alias("month_start")).agg(
-        single_company().alias("company_name"),
+    """One row per (symbol, month_start) with the monthly mart's values.
+
+    The bars are aggregated by (symbol, month, company name): every buffer
+    is fixed-width (decimals, dates, counts), so Spark runs a hash aggregate
+    with partial aggregation before the shuffle. A symbol-month that comes
+    out with two names (a rename inside the month) then fails the job; that
+    check runs over the aggregated rows, about one per twenty bars.
+    """
+    grouped = daily.groupBy(
+        "symbol", month_start(F.col("trade_date")).alias("month_start"), "company_name"
+    ).agg(
         exact_mean(F.col("close_price"), 4).cast(PRICE).alias("avg_close_price"),
         F.min("close_price").alias("min_close_price"),
         F.max("close_price").alias("max_close_price"),
@@ -191,7 +197,15 @@ def monthly_aggregates(daily: DataFrame) -> DataFrame:
         F.sum("volume").cast("long").alias("total_volume"),
         F.count(F.lit(1)).cast("int").alias("trading_days"),
     )
-    return grouped.select(
+    # Rows of the same symbol-month, counted in the symbol's month order (a
+    # RANGE frame over the month): the same partitioning and order as the
+    # serial ids that follow, so no extra shuffle.
+    same_month = (
+        Window.partitionBy("symbol").orderBy("month_start").rangeBetween(Window.currentRow, Window.currentRow)
+    )
+    names = F.count(F.lit(1)).over(same_month)
+    checked = grouped.withColumn("_names", names).withColumn("_check", one_company_per_month(F.col("_names")))
+    return checked.where(F.col("_check").isNull()).select(
         "month_start",
         "symbol",
         "company_name",

@@ -1,9 +1,10 @@
 """Ad-hoc reports over the raw table and the marts.
 
 Summaries are grouped aggregates (partial aggregation before the shuffle).
-"Newest bar" lookups use ``max_by`` rather than a ranked window, so no sort
-is needed. Top-n reports end in ``orderBy(...).limit(n)``, which Spark runs
-as a per-partition top-n followed by a merge of n rows per partition.
+"Newest bar per symbol" is a rank filter, which Spark plans as a top-1 inside
+each task before the shuffle. Top-n reports end in ``orderBy(...).limit(n)``,
+which Spark runs as a per-partition top-n followed by a merge of n rows per
+partition.
 """
 
 from __future__ import annotations
@@ -75,15 +76,18 @@ def symbol_coverage(bars: DataFrame) -> DataFrame:
 
 
 def latest_price(bars: DataFrame) -> DataFrame:
-    """Each symbol's newest bar: company, date, close and volume."""
-    newest = bars.groupBy("symbol").agg(
-        F.max_by(
-            F.struct("company_name", "trade_date", "close_price", "volume"), "trade_date"
-        ).alias("b")
+    """Each symbol's newest bar: company, date, close and volume.
+
+    A rank filter (``row_number() == 1``) is planned as a per-partition
+    top-1 before the shuffle and again after it, so each task ships at most
+    one row per symbol instead of every bar.
+    """
+    newest = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
+    ranked = bars.select(
+        "symbol", "company_name", "trade_date", "close_price", "volume",
+        F.row_number().over(newest).alias("_rank"),
     )
-    return newest.select(
-        "symbol", "b.company_name", "b.trade_date", "b.close_price", "b.volume"
-    ).orderBy("symbol")
+    return ranked.where(F.col("_rank") == 1).drop("_rank").orderBy("symbol")
 
 
 def _newest_first(df: DataFrame, n: int) -> DataFrame:
