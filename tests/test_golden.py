@@ -168,3 +168,15 @@ def test_crossovers_on_a_turning_series(spark):
     signs = [(r["ma_7d"] > r["ma_30d"]) - (r["ma_7d"] < r["ma_30d"]) for r in rows]
     flips = [i for i in range(31, len(rows)) if signs[i] == 1 and signs[i - 1] == -1]
     assert [rows[i]["trade_date"] for i in flips] == [out[0]["trade_date"]]
+
+
+def test_landed_price_and_volume_text(spark):
+    from tickmart.operators.loading import parse_price, parse_volume
+
+    texts = ["1.00005", "-1.00005", "2.00004999", "123.0", "1e3", "abc", "", "99999999999.99995", "100.9", "-100.9"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(parse_price(F.col("t")).alias("p"), parse_volume(F.col("t")).alias("v")).collect()
+    prices = [r["p"] for r in got]
+    assert prices[:5] == [Decimal("1.0001"), Decimal("-1.0001"), Decimal("2.0000"), Decimal("123"), Decimal("1000")]
+    assert prices[5:8] == [None, None, None]
+    assert [r["v"] for r in got][8:] == [100, -100]

@@ -16,8 +16,14 @@ _QUOTED = r'^"((?:[^"]|"")*)"'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's raw fields, quotes still in place; commas inside quotes kept."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    """The line's raw fields, quotes still in place; commas inside quotes kept.
+
+    A line without a quote splits exactly on every comma, which is several
+    times cheaper than the quote-aware pattern; only lines holding a quote
+    take the pattern.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:

@@ -26,7 +26,6 @@ from pyspark.sql.types import DecimalType
 
 from tickmart.sources import landing
 
-_WIDE = DecimalType(38, 18)
 _WHOLE = DecimalType(38, 6)
 
 TYPED_COLUMNS = ["path", "line_no"] + schemas.BAR_COLUMNS
@@ -34,8 +33,12 @@ TYPED_COLUMNS = ["path", "line_no"] + schemas.BAR_COLUMNS
 
 def parse_price(text: Column) -> Column:
     """A decimal text rounded to 4 places, half away from zero; NULL when
-    empty, not a number, or beyond ``decimal(15,4)``."""
-    return F.round(text.try_cast(_WIDE), 4).try_cast(PRICE)
+    empty, not a number, or beyond ``decimal(15,4)``.
+
+    Spark's cast from text to a decimal rounds half up (away from zero)
+    when the text has more places than the type, in a single step.
+    """
+    return text.try_cast(PRICE)
 
 
 def parse_volume(text: Column) -> Column:
