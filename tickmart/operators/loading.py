@@ -94,19 +94,21 @@ def check_constraints(files: DataFrame, lines: DataFrame) -> DataFrame:
     return checked.where(F.size("violations") > 0).select("path", "line_no", "violations")
 
 
-def file_status(files: DataFrame, lines: DataFrame) -> DataFrame:
+def file_status(files: DataFrame, lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Per listed file: verdict, reason, bad rows, first ticker and line count.
 
     ``reason`` is 'missing columns' when the header lacks a required name,
     else 'bad rows' when any line breaks a rule, else NULL (accepted). The
-    per-file figures are one grouped aggregate over the lines.
+    per-file figures are one grouped aggregate over the typed lines;
+    ``checked`` may pass typed lines with violations already computed (as
+    staged by a load), so the lines are not parsed again.
     """
     listed = landing.listed_files(files).select(
         "path", F.size(landing.missing_columns(F.col("header"))).alias("_missing")
     )
-    parsed = landing.read_landing_csv(files, lines)
-    typed = type_fields(parsed.where("header_complete"))
-    per_line = typed.select("path", "line_no", "symbol", (F.size(violations(typed)) > 0).alias("bad"))
+    if checked is None:
+        checked = typed_with_violations(files, lines)
+    per_line = checked.select("path", "line_no", "symbol", (F.size("violations") > 0).alias("bad"))
     per_file = per_line.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("bad").alias("bad_rows"),
@@ -132,16 +134,25 @@ def reject_bad_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return file_status(files, lines).select("path", "accepted", "reason", "bad_rows")
 
 
+def with_file_verdict(checked: DataFrame) -> DataFrame:
+    """Typed lines with ``file_bad``: whether any line of the same file breaks a rule.
+
+    A window over each file's own lines (a file holds one ticker's history,
+    so partitions are bounded); the lines are already hashed on ``path`` by
+    the parse, so the window adds no shuffle.
+    """
+    file_bad = F.max(F.size("violations") > 0).over(Window.partitionBy("path"))
+    return checked.withColumn("file_bad", file_bad)
+
+
 def accepted_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed rows of accepted files only (``union_snapshots``).
 
-    The verdict is a window over each file's own lines, so the lines are
-    scanned once: a file is dropped when any of its rows breaks a rule.
-    Files whose header lacks a name never reach this point.
+    The lines are scanned once; a file is dropped when any of its rows
+    breaks a rule. Files whose header lacks a name never reach this point.
     """
-    checked = typed_with_violations(files, lines)
-    file_bad = F.max(F.size("violations") > 0).over(Window.partitionBy("path"))
-    return checked.withColumn("_file_bad", file_bad).where(~F.col("_file_bad")).select(*TYPED_COLUMNS)
+    verdicts = with_file_verdict(typed_with_violations(files, lines))
+    return verdicts.where(~F.col("file_bad")).select(*TYPED_COLUMNS)
 
 
 def first_write_wins(rows: DataFrame, priority: tuple[str, ...] = ("path", "line_no")) -> DataFrame:

@@ -1,11 +1,12 @@
 """Load stage: landed CSV files into the append-only raw table.
 
-All files are loaded in one job: list, validate headers, parse by name,
-type, reject bad files whole, keep the first row of each key in priority
-order, skip stored keys, number the new bars, append. The new bars are staged
-in the reliable checkpoint folder before the append, so the per-file counts
-and the returned rows describe exactly what was appended, and a retry after a
-lost executor recomputes nothing that was already decided.
+All files are loaded together: list, validate headers, parse by name, type,
+reject bad files whole, keep the first row of each key in priority order,
+skip stored keys, number the new bars, append. Two things are staged in the
+reliable checkpoint folder: the parsed and judged lines (so the lines are
+parsed once, whatever reads them next) and the numbered new bars (so the
+per-file counts and the returned rows describe exactly what was appended).
+A retry after a lost executor recomputes nothing that was already decided.
 """
 
 from __future__ import annotations
@@ -51,10 +52,20 @@ def _load_time(at: dt.datetime | str | None) -> Column:
     return F.localtimestamp() if at is None else F.lit(str(at)).cast("timestamp_ntz")
 
 
-def plan_new_bars(files: DataFrame, lines: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stage_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Parse, type and judge every landed line once, into the reliable checkpoint.
+
+    Every later step of a load (file verdicts, winners, new bars, stats)
+    reads this staged table instead of parsing the lines again.
+    """
+    return loading.with_file_verdict(loading.typed_with_violations(files, lines)).checkpoint(eager=True)
+
+
+def plan_new_bars(files: DataFrame, staged: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(status, new)``: per-file verdicts and the bars a load would append."""
-    status = loading.file_status(files, lines)
-    winners = loading.first_write_wins(loading.accepted_rows(files, lines))
+    status = loading.file_status(files, None, checked=staged)
+    accepted = staged.where(~F.col("file_bad")).select(*loading.TYPED_COLUMNS)
+    winners = loading.first_write_wins(accepted)
     return status, loading.new_bars(winners, stored)
 
 
@@ -74,16 +85,17 @@ def load_landing_to_raw(
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
     stored = raw.read()
-    status, new = plan_new_bars(files, lines, stored)
+    staged = stage_lines(files, lines)
+    status, new = plan_new_bars(files, staged, stored)
     status = status.checkpoint(eager=True)
     first_id = raw.max_id() + 1
-    staged = number_new_bars(new, first_id, loaded_at).checkpoint(eager=True)
-    raw.append(staged)
-    stats = loading.load_stats(status, staged).checkpoint(eager=True)
+    numbered = number_new_bars(new, first_id, loaded_at).checkpoint(eager=True)
+    raw.append(numbered)
+    stats = loading.load_stats(status, numbered).checkpoint(eager=True)
     rejected = status.where(~F.col("accepted")).select("path", "reason", "bad_rows")
     totals = stats.agg(F.sum("inserted").alias("i"), F.sum("skipped").alias("s")).collect()[0]
     log.info("load: %s inserted, %s skipped", totals["i"], totals["s"])
-    return LoadResult(inserted=staged.select(*INSERTED_COLUMNS), stats=stats, rejected=rejected)
+    return LoadResult(inserted=numbered.select(*INSERTED_COLUMNS), stats=stats, rejected=rejected)
 
 
 def rebuild_raw_from_landing(

@@ -39,8 +39,9 @@ NO_AGE_LIMIT = "36500d"
 
 def load_batch(files: DataFrame, lines: DataFrame, raw: RawTable, loaded_at=None) -> DataFrame:
     """Load one micro-batch of files; returns the per-file load stats."""
-    status = loading.file_status(files, lines).checkpoint(eager=True)
-    rows = loading.accepted_rows(files, lines).join(
+    staged = load.stage_lines(files, lines)
+    status = loading.file_status(files, None, checked=staged).checkpoint(eager=True)
+    rows = staged.where(~F.col("file_bad")).select(*loading.TYPED_COLUMNS).join(
         files.select("path", "modified_at"), "path"
     )
     winners = loading.first_write_wins(rows, STREAM_PRIORITY).drop("modified_at")
