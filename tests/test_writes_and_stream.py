@@ -152,3 +152,29 @@ def test_batch_load_of_written_folder_equals_stream(spark, scratch):
     pick = ["symbol", "trade_date", "close_price", "volume"]
     assert sorted(map(tuple, batch.select(*pick).collect())) == sorted(map(tuple, stream.select(*pick).collect()))
     assert metrics.with_daily_metrics(RawTable(spark, f"{scratch}/raw-stream").read().drop("id", "ingested_at")).count() == 5
+
+
+def test_catalog_registration(spark, scratch):
+    from tickmart.sources.warehouse import create_tables
+
+    raw = RawTable(spark, f"{scratch}/raw", [f"{data_dir('sf0.001')}/price_history.parquet"])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    transform.refresh_daily_mart(raw.read(), wh)
+    assert create_tables(spark, raw, wh) == ["raw.stock_prices_raw", "mart.stock_daily_mart"]
+    n = spark.sql("SELECT count(*) AS n FROM raw.stock_prices_raw").collect()[0]["n"]
+    assert spark.sql("SELECT count(*) AS n FROM mart.stock_daily_mart").collect()[0]["n"] == n
+
+
+def test_wide_vendor_frame_is_unpivoted(spark):
+    # A made-up two-ticker download in the wide layout.
+    wide = spark.createDataFrame(
+        [("2024-01-02", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7, 8)],
+        "Date string, `Open_A.NS` double, `Close_A.NS` double, `Adj Close_A.NS` double, "
+        "`Open_B` double, `Close_B` double, `Adj Close_B` double, `Volume_A.NS` bigint, `Volume_B` bigint",
+    )
+    rows = {r["ticker"]: r for r in vendor.normalize_columns(wide).collect()}
+    assert set(rows) == {"A.NS", "B"}
+    assert (rows["A.NS"]["open"], rows["A.NS"]["adj_close"], rows["A.NS"]["volume"]) == (1.0, 3.0, 7)
+    assert rows["B"]["high"] is None
+    long = spark.createDataFrame([("2024-01-02", "X", 1.0)], "Date string, Ticker string, `Adj Close` double")
+    assert vendor.normalize_columns(long).columns == ["date", "ticker", "adj_close"]

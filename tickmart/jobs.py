@@ -251,9 +251,11 @@ def first_write_wins(spark: SparkSession, root: str) -> DataFrame:
     return loading.first_write_wins(loading.accepted_rows(*_landing(spark, root)))
 
 
-def _new_bars(spark: SparkSession, root: str) -> DataFrame:
-    winners = loading.first_write_wins(loading.accepted_rows(*_landing(spark, root)))
-    return loading.new_bars(winners, tables.price_history(spark, root))
+def _new_bars(spark: SparkSession, root: str, checked: DataFrame | None = None) -> DataFrame:
+    if checked is None:
+        checked = loading.typed_with_violations(*_landing(spark, root))
+    accepted = loading.with_file_verdict(checked).where("NOT file_bad").select(*loading.TYPED_COLUMNS)
+    return loading.new_bars(loading.first_write_wins(accepted), tables.price_history(spark, root))
 
 
 def new_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -261,8 +263,11 @@ def new_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_stats(spark: SparkSession, root: str) -> DataFrame:
-    status = loading.file_status(*_landing(spark, root))
-    return loading.load_stats(status, _new_bars(spark, root))
+    """Per-file counts; the verdicts and the new bars share one parse of the lines."""
+    files, lines = _landing(spark, root)
+    checked = loading.typed_with_violations(files, lines)
+    status = loading.file_status(files, lines, checked=checked)
+    return loading.load_stats(status, _new_bars(spark, root, checked))
 
 
 def late_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,46 @@ HISTORY_YEARS = 5
 VENDOR_PRICES = ["open", "high", "low", "close"]
 
 
+VENDOR_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
+
+
+def normalize_columns(feed: DataFrame) -> DataFrame:
+    """A vendor frame in the long layout the extractor uses.
+
+    Column names are lower-cased with spaces as underscores (``Adj Close``
+    becomes ``adj_close``). A wide download, with one column per field and
+    ticker named ``<Field>_<TICKER>`` next to a ``date`` column, is unpivoted
+    to one row per (date, ticker); tickers keep their exact text.
+    """
+    names = [c.strip().lower().replace(" ", "_") for c in feed.columns]
+    renamed = feed.toDF(*names)
+    if "ticker" in names or "date" not in names:
+        return renamed
+    per_ticker: dict[str, dict[str, str]] = {}
+    for original, lowered in zip(feed.columns, names):
+        for field in sorted(VENDOR_FIELDS, key=len, reverse=True):
+            if lowered.startswith(field + "_"):
+                per_ticker.setdefault(original.strip()[len(field) + 1:], {})[field] = lowered
+                break
+    if not per_ticker:
+        return renamed
+
+    def value(ticker: str, field: str):
+        kind = "bigint" if field == "volume" else "double"
+        column = per_ticker[ticker].get(field)
+        return (F.col(f"`{column}`") if column else F.lit(None)).cast(kind).alias(field)
+
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(t).alias("ticker"), *[value(t, f) for f in VENDOR_FIELDS])
+                for t in sorted(per_ticker)
+            ]
+        )
+    )
+    return renamed.select("date", rows.alias("r")).select("date", "r.*")
+
+
 def with_calendar_day(feed: DataFrame) -> DataFrame:
     """The vendor's timestamp reduced to its calendar day (no zone involved)."""
     return feed.withColumn("date", F.to_date(F.col("date")))
