@@ -22,6 +22,7 @@ from tickmart.operators import (
     reports,
     signals,
 )
+from tickmart.session import ensure_checkpoint_dir
 from tickmart.sources import landing, tables, vendor
 
 # -- raw table: metrics -------------------------------------------------------
@@ -281,8 +282,15 @@ def snapshot_price_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _combined(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The raw table as a load would leave it, and the bars the load adds.
+
+    The new bars are staged once in the reliable checkpoint folder (they are
+    a load's worth of bars, small beside the history), because they are
+    read twice: in the combined table and to pick what changes.
+    """
+    ensure_checkpoint_dir(spark)
     stored = tables.price_history(spark, root)
-    new = _new_bars(spark, root)
+    new = _new_bars(spark, root).checkpoint(eager=True)
     return loading.combined_bars(stored, new), new
 
 
