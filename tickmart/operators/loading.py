@@ -6,17 +6,17 @@ accepted files the first row of each (symbol, trade_date) in (path, line_no)
 order wins, and keys already stored are skipped even when values differ.
 
 Shuffles: lines meet their file's header on ``path`` (the inventory is small
-per file and AQE may broadcast it); the file-level verdict is a window
-partitioned by ``path`` (a file holds one ticker's history, so partitions are
-bounded); first-write-wins is a grouped ``min`` over a struct ordered by
-(path, line_no), which aggregates partially inside each task, so a key landed
-by many files (an index carried by every feed) is reduced before the shuffle
-instead of piling up in one task.
+per file and AQE may broadcast it); the file-level verdict is a grouped
+aggregate per path joined back to the lines; first-write-wins is a grouped
+``min`` over a struct ordered by (path, line_no). Both aggregate partially
+inside each task, so a key landed by many files (an index carried by every
+feed), or one very large file, is reduced before the shuffle instead of
+piling up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart import schemas
@@ -137,12 +137,13 @@ def reject_bad_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 def with_file_verdict(checked: DataFrame) -> DataFrame:
     """Typed lines with ``file_bad``: whether any line of the same file breaks a rule.
 
-    A window over each file's own lines (a file holds one ticker's history,
-    so partitions are bounded); the lines are already hashed on ``path`` by
-    the parse, so the window adds no shuffle.
+    The verdict is a grouped aggregate per file (partial aggregation, so even
+    a very large file is reduced inside each task) joined back to the lines;
+    the file side holds one row per file, so AQE broadcasts it when small and
+    splits a skewed file's partition when it shuffles.
     """
-    file_bad = F.max(F.size("violations") > 0).over(Window.partitionBy("path"))
-    return checked.withColumn("file_bad", file_bad)
+    verdicts = checked.groupBy("path").agg(F.max(F.size("violations") > 0).alias("file_bad"))
+    return checked.join(verdicts, "path")
 
 
 def accepted_rows(files: DataFrame, lines: DataFrame) -> DataFrame:

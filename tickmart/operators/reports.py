@@ -107,10 +107,14 @@ def latest_bars(bars: DataFrame, symbol: str = DEFAULT_SYMBOL, n: int = 3) -> Da
 def daily_preview(bars: DataFrame, symbol: str = DEFAULT_SYMBOL, n: int = 5) -> DataFrame:
     """One symbol's newest ``n`` daily-mart rows with close and the four metrics.
 
-    The symbol filter sits on the window's partition column, so Catalyst
-    pushes it below the window into the scan: only that symbol is read.
+    The symbol filter is pushed into the scan. The newest ``n + 29`` bars hold
+    every frame the newest ``n`` need (a 30-bar average, a 7-bar volatility,
+    the previous close), so they are taken with a distributed top-k and the
+    window runs over them alone, however long the symbol's history.
     """
-    daily = metrics.with_daily_metrics(filter_symbol(bars, symbol).select(*schemas.BAR_COLUMNS))
+    extra = metrics.LONG_FRAME - 1
+    recent = _newest_first(filter_symbol(bars, symbol).select(*schemas.BAR_COLUMNS), n + extra)
+    daily = metrics.with_daily_metrics(recent)
     return _newest_first(
         daily.select(
             "trade_date",

@@ -2,9 +2,9 @@
 
 Spark's CSV writer names its own part files, but the loader's priority rule
 depends on file names, so each file is written whole by one task: rows are
-grouped by file path (a file holds one ticker's history over a bounded
-window), formatted to text by built-in column expressions, and a grouped
-pandas function writes the header and the lines in date order. Each file is
+formatted to text by built-in column expressions, repeated lines are counted
+(so a file's group holds its distinct lines only), and a grouped pandas
+function per file path writes the header and the lines in date order. Each file is
 written to a temporary name and renamed into place, so a retried task (after
 a lost executor) rewrites the same complete file.
 """
@@ -87,15 +87,16 @@ def write_files(rows: DataFrame, dest: str, header: str = LANDING_HEADER) -> Dat
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["date", "line"], kind="stable")
         name = pdf["path"].iloc[0]
-        body = header + "\n" + "".join(line + "\n" for line in pdf["line"])
         handle, finish = _open_output(dest, name)
-        handle.write(body.encode("utf-8"))
+        handle.write((header + "\n").encode("utf-8"))
+        for line, copies in zip(pdf["line"], pdf["copies"]):
+            handle.write(((line + "\n") * int(copies)).encode("utf-8"))
         finish()
         return pd.DataFrame(
             {
                 "path": [name],
                 "ticker": [pdf["ticker"].iloc[0]],
-                "data_lines": [len(pdf)],
+                "data_lines": [int(pdf["copies"].sum())],
                 "header": [header],
                 "first_line": [pdf["line"].iloc[0]],
                 "first_date": [pdf["date"].iloc[0]],
@@ -103,8 +104,7 @@ def write_files(rows: DataFrame, dest: str, header: str = LANDING_HEADER) -> Dat
             }
         )
 
-    return (
-        rows.select("path", "date", "ticker", "line")
-        .groupBy("path")
-        .applyInPandas(write_group, SUMMARY_SCHEMA)
-    )
+    # Repeated rows give repeated lines; counting them first (a partial
+    # aggregate) bounds each file's group by its distinct lines.
+    distinct = rows.groupBy("path", "date", "ticker", "line").agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.groupBy("path").applyInPandas(write_group, SUMMARY_SCHEMA)
