@@ -38,8 +38,9 @@ def python_line(row) -> str:
     return out.getvalue()
 
 
-def test_landing_files_match_python_csv(spark, scratch):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_landing_files_match_python_csv(spark, scratch, scale):
+    root = data_dir(scale)
     rows = vendor.extract_rows(tables.vendor_bars(spark, root), tables.listings(spark, root))
     dest = f"{scratch}/landing/latest"
     summary = {r["path"]: r for r in extract.write_landing_csv(rows, dest).collect()}

@@ -56,11 +56,17 @@ def cents_text(x: Column) -> Column:
 
     For such values the shortest round-trip text has at most two decimals,
     so fixed-point with two places, less one trailing zero, is exact.
-    NaN and NULL give an empty field.
+    NaN and NULL give an empty field; infinities are written ``inf`` and
+    ``-inf``, as a float formatter writes them.
     """
     fixed = F.format_string("%.2f", x)
     text = F.regexp_replace(fixed, r"(\.[0-9])0$", "$1")
-    return F.when(x.isNull() | F.isnan(x), F.lit("")).otherwise(text)
+    return (
+        F.when(x.isNull() | F.isnan(x), F.lit(""))
+        .when(x == F.lit(float("inf")), F.lit("inf"))
+        .when(x == F.lit(float("-inf")), F.lit("-inf"))
+        .otherwise(text)
+    )
 
 
 def integer_text(x: Column) -> Column:

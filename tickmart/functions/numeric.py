@@ -56,11 +56,13 @@ def ieee_divide(num: Column, den: Column) -> Column:
     """Double division with IEEE results for a zero divisor.
 
     Spark returns NULL (or fails under ANSI) for ``x / 0``; a float pipeline
-    gives an infinity, or NaN for ``0 / 0`` and NaN inputs.
+    gives an infinity, or NaN for ``0 / 0`` and NaN inputs. A NULL input
+    (a missing value) gives NULL.
     """
     inf = F.lit(float("inf"))
     return (
-        F.when(den != 0, num / den)
+        F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
+        .when(den != 0, num / den)
         .when(F.isnan(num) | (num == 0), F.lit(float("nan")))
         .when(num > 0, inf)
         .when(num < 0, -inf)

@@ -185,3 +185,22 @@ def _uri_marker(base: str) -> str:
         path = path.split("://", 1)[1]
         path = path[path.index("/"):] if "/" in path else ""
     return path.rstrip("/") + "/"
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``landing_files``, used by the tests.
+# ---------------------------------------------------------------------------
+
+LIST_LANDING_FILES_SQL = r"""
+SELECT path, modified_at, size_bytes FROM landing_files
+WHERE size_bytes <> 0 AND regexp_matches(regexp_extract(path, '[^/]*$'), '^.*_raw_.*\.csv$')
+ORDER BY path
+"""
+
+VALIDATE_LANDING_HEADERS_SQL = rf"""
+SELECT path, missing FROM (
+  SELECT path, list_filter(['date', 'ticker', 'company', 'open', 'high', 'low', 'close', 'volume'],
+    lambda x: NOT list_contains(string_split(header, ','), x)) AS missing
+  FROM ({LIST_LANDING_FILES_SQL.replace("SELECT path, modified_at, size_bytes", "SELECT *").replace("ORDER BY path", "")})
+) WHERE len(missing) > 0
+"""

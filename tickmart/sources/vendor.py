@@ -246,3 +246,17 @@ TAG_COMPANY_SQL = """
 SELECT CAST(v.date AS DATE) AS date, v.ticker, v.open, v.high, v.low, v.close, v.adj_close, v.volume, l.company
 FROM vendor_bars v JOIN listings l ON l.ticker = v.ticker
 """
+
+ADJUST_PRICES_SQL = """
+SELECT CAST(date AS DATE) AS date, ticker,
+  open * (adj_close / close) AS open, high * (adj_close / close) AS high,
+  low * (adj_close / close) AS low, adj_close AS close, volume
+FROM vendor_bars
+"""
+
+ROUND_PRICES_SQL = f"""
+SELECT date, ticker,
+  round_even(open * 100, 0) / 100 AS open, round_even(high * 100, 0) / 100 AS high,
+  round_even(low * 100, 0) / 100 AS low, round_even(close * 100, 0) / 100 AS close, volume
+FROM ({ADJUST_PRICES_SQL})
+"""
