@@ -179,3 +179,24 @@ def test_wide_vendor_frame_is_unpivoted(spark):
     assert rows["B"]["high"] is None
     long = spark.createDataFrame([("2024-01-02", "X", 1.0)], "Date string, Ticker string, `Adj Close` double")
     assert vendor.normalize_columns(long).columns == ["date", "ticker", "adj_close"]
+
+
+def test_batch_run_twice_leaves_the_same_tables(spark, scratch):
+    from tickmart.plans import batch
+
+    root = data_dir("sf0.001")
+    feed, listed = tables.vendor_bars(spark, root), tables.listings(spark, root)
+    raw = RawTable(spark, f"{scratch}/raw")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = {r["stage"]: (r["status"], r["rows_out"]) for r in
+             batch.daily_batch_run(feed, listed, raw, wh, f"{scratch}/landing-root").collect()}
+    assert all(status == "ok" for status, _ in first.values()), first
+    assert first["checks"][1] == 6
+    daily_before = sorted(map(tuple, wh.read("daily_mart").drop("transformed_at").collect()))
+    second = {r["stage"]: (r["status"], r["rows_out"]) for r in
+              batch.daily_batch_run(feed, listed, raw, wh, f"{scratch}/landing-root").collect()}
+    assert second["load"] == ("ok", 0)
+    assert second["extract"] == first["extract"]
+    assert second["daily_mart"] == first["daily_mart"] and second["monthly_mart"] == first["monthly_mart"]
+    assert sorted(map(tuple, wh.read("daily_mart").drop("transformed_at").collect())) == daily_before
+    assert raw.read().count() == first["load"][1]
