@@ -69,9 +69,15 @@ def plan_new_bars(files: DataFrame, staged: DataFrame, stored: DataFrame) -> tup
     return status, loading.new_bars(winners, stored)
 
 
+# Lines per block when numbering new bars: a file's positions are counted in
+# blocks of this many lines, so even a very large file spreads over tasks.
+ID_BLOCK_LINES = 4096
+
+
 def number_new_bars(new: DataFrame, first_id: int, loaded_at: dt.datetime | str | None = None) -> DataFrame:
     """Ids rising in (path, line_no) order from ``first_id``, and the load time."""
-    numbered = with_serial_id(new, "path", ["line_no"], start=first_id)
+    block = F.floor(F.col("line_no") / F.lit(ID_BLOCK_LINES))
+    numbered = with_serial_id(new, "path", ["line_no"], start=first_id, block=block)
     return numbered.withColumn("ingested_at", _load_time(loaded_at))
 
 
