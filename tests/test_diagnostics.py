@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
-from test_landing_bruteforce import BAR, reference_load
+from test_landing_bruteforce import BAR, python_load
 from tickmart import jobs, schemas
 from tickmart.operators import incremental, loading, metrics
 
@@ -20,7 +20,7 @@ def case(request, spark):
     files = [r.asDict() for r in spark.read.parquet(f"{root}/landing_files.parquet").collect()]
     lines = [r.asDict() for r in spark.read.parquet(f"{root}/landing_lines.parquet").collect()]
     stored = [r.asDict() for r in spark.read.parquet(f"{root}/price_history.parquet").collect()]
-    return root, stored, reference_load((files, lines, stored))
+    return root, stored, python_load((files, lines, stored))
 
 
 def test_late_bars(spark, case):

@@ -13,7 +13,7 @@ from tickmart.operators import metrics, quality, reports, signals
 
 D = dt.date.fromisoformat
 
-# (symbol, date, close, volume). Weekend gaps, a month boundary, a flat day,
+# Made-up bars for the tests: (symbol, date, close, volume). Weekend gaps, a month boundary, a flat day,
 # zero volume, volume beyond 32 bits, a one-bar symbol, a negative tie.
 SERIES = [
     ("AAA", "2024-01-24", "100.00", 1000),

@@ -56,7 +56,7 @@ def py_date(text):
         return None
 
 
-def reference_load(root_rows):
+def python_load(root_rows):
     files, lines, stored = root_rows
     listed = {
         f["path"]: f for f in files
@@ -132,7 +132,7 @@ def case(request, spark):
     lines = [r.asDict() for r in spark.read.parquet(f"{root}/landing_lines.parquet").collect()]
     stored = [r.asDict() for r in spark.read.parquet(f"{root}/price_history.parquet")
               .select("symbol", "trade_date").collect()]
-    return root, reference_load((files, lines, stored))
+    return root, python_load((files, lines, stored))
 
 
 def test_read_landing_csv(spark, case):

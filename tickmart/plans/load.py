@@ -3,7 +3,7 @@
 All files are loaded together: list, validate headers, parse by name, type,
 reject bad files whole, keep the first row of each key in priority order,
 skip stored keys, number the new bars, append. Two things are staged in the
-reliable checkpoint folder: the parsed and judged lines (so the lines are
+reliable checkpoint folder: the parsed and checked lines (so the lines are
 parsed once, whatever reads them next) and the numbered new bars (so the
 per-file counts and the returned rows describe exactly what was appended).
 A retry after a lost executor recomputes nothing that was already decided.
@@ -53,7 +53,7 @@ def _load_time(at: dt.datetime | str | None) -> Column:
 
 
 def stage_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Parse, type and judge every landed line once, into the reliable checkpoint.
+    """Parse, type and check every landed line once, into the reliable checkpoint.
 
     Every later step of a load (file verdicts, winners, new bars, stats)
     reads this staged table instead of parsing the lines again.
