@@ -56,7 +56,7 @@ def py_date(text):
         return None
 
 
-def python_load(root_rows):
+def python_load(root_rows, with_typed=False):
     files, lines, stored = root_rows
     listed = {
         f["path"]: f for f in files
@@ -89,13 +89,13 @@ def python_load(root_rows):
                 high_price=py_price(values["high"]), low_price=py_price(values["low"]),
                 close_price=py_price(values["close"]), volume=py_volume(values["volume"]),
             )
-            broken = (
-                len(fields) != len(names)
-                or any(t[c] is None for c in ["trade_date", "symbol", "company_name", "open_price",
-                                              "high_price", "low_price", "close_price", "volume"])
-                or len(t["symbol"] or "") > 20 or len(t["company_name"] or "") > 150
-            )
-            bad += broken
+            rules = ["fields"] if len(fields) != len(names) else []
+            rules += [f"null:{c}" for c in ["trade_date", "symbol", "company_name", "open_price",
+                                             "high_price", "low_price", "close_price", "volume"] if t[c] is None]
+            rules += ["length:symbol"] if len(t["symbol"] or "") > 20 else []
+            rules += ["length:company_name"] if len(t["company_name"] or "") > 150 else []
+            t["violations"] = rules
+            bad += bool(rules)
             typed.append(t)
         reason = "missing columns" if missing else ("bad rows" if bad else None)
         first = rows[0] if rows else None
@@ -118,6 +118,8 @@ def python_load(root_rows):
          (s["lines"] - inserted.get(p, 0)) if s["accepted"] else 0)
         for p, s in status.items()
     ]
+    if with_typed:
+        return parsed, status, accepted, winners, new, stats, typed
     return parsed, status, accepted, winners, new, stats
 
 
@@ -176,3 +178,12 @@ def test_check_constraints_lists_each_bad_line(spark, case):
         per_file[r["path"]] = per_file.get(r["path"], 0) + 1
     expected = {p: s["bad_rows"] for p, s in status.items() if s["reason"] == "bad rows"}
     assert per_file == expected
+
+
+def test_check_constraints_rules_per_line(spark, case):
+    root, _ = case
+    files = [r.asDict() for r in spark.read.parquet(f"{root}/landing_files.parquet").collect()]
+    lines = [r.asDict() for r in spark.read.parquet(f"{root}/landing_lines.parquet").collect()]
+    _, _, _, _, _, _, typed = python_load((files, lines, []), with_typed=True)
+    expected = [(t["path"], t["line_no"], t["violations"]) for t in typed if t["violations"]]
+    assert_same_rows(jobs.check_constraints(spark, root).collect(), expected)

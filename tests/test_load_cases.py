@@ -144,3 +144,17 @@ def test_new_ids_rise_above_stored(spark, scratch):
     rows = load.load_landing_to_raw(f, ln, raw).inserted.orderBy("id").collect()
     assert [(r["trade_date"], r["id"]) for r in rows] == [(dt.date(2024, 1, 2), 42), (dt.date(2023, 12, 29), 43)]
     assert raw.read().where("trade_date = '2024-01-01'").collect()[0]["close_price"] == Decimal(1)
+
+
+def test_violations_are_listed_in_rule_order(spark):
+    files = [("landing/g/A_raw_2024-01-03.csv", HEADER, [
+        "bad,,A Co,1,2,,4,5,6",
+        "2024-01-02," + "T" * 21 + "," + "N" * 151 + ",1,2,0.5,1.5,100",
+        "2024-01-02,AAA,A Co,1,2,0.5,1.5,100",
+    ])]
+    f, ln = landing(spark, files)
+    got = {r["line_no"]: r["violations"] for r in loading.check_constraints(f, ln).collect()}
+    assert got == {
+        1: ["fields", "null:trade_date", "null:symbol", "null:low_price"],
+        2: ["length:symbol", "length:company_name"],
+    }

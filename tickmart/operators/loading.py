@@ -30,6 +30,19 @@ _WHOLE = DecimalType(38, 6)
 
 TYPED_COLUMNS = ["path", "line_no"] + schemas.BAR_COLUMNS
 
+# The order in which missing values are reported: the date first, as in a
+# landed line, then the raw table's other columns.
+REQUIRED_ORDER = [
+    "trade_date",
+    "symbol",
+    "company_name",
+    "open_price",
+    "high_price",
+    "low_price",
+    "close_price",
+    "volume",
+]
+
 
 def parse_price(text: Column) -> Column:
     """A decimal text rounded to 4 places, half away from zero; NULL when
@@ -74,7 +87,7 @@ def to_raw_schema(files: DataFrame, lines: DataFrame) -> DataFrame:
 def violations(typed: DataFrame) -> Column:
     """The raw-table rules a typed row breaks, in a fixed order."""
     rules = [F.when(F.col("field_count") != F.col("header_count"), F.lit("fields"))]
-    rules += [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in schemas.BAR_COLUMNS]
+    rules += [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in REQUIRED_ORDER]
     rules += [
         F.when(F.char_length("symbol") > schemas.SYMBOL_MAX_CHARS, F.lit("length:symbol")),
         F.when(F.char_length("company_name") > schemas.COMPANY_MAX_CHARS, F.lit("length:company_name")),
