@@ -180,3 +180,12 @@ def test_landed_price_and_volume_text(spark):
     assert prices[:5] == [Decimal("1.0001"), Decimal("-1.0001"), Decimal("2.0000"), Decimal("123"), Decimal("1000")]
     assert prices[5:8] == [None, None, None]
     assert [r["v"] for r in got][8:] == [100, -100]
+
+
+def test_verify_raw_returns_checks_coverage_and_latest(bars):
+    result = quality.verify_raw(bars, "AAA", 3)
+    checks = {r["check"]: r for r in result.checks.collect()}
+    assert checks["raw_rows"]["observed"] == 12 and checks["raw_rows"]["passed"] is None
+    assert checks["raw_duplicates"]["passed"] is True
+    assert [r["symbol"] for r in result.coverage.collect()] == ["AAA", "BBB.NS", "CCC"]
+    assert [r["trade_date"] for r in result.latest.collect()] == [D("2024-02-05"), D("2024-02-02"), D("2024-02-01")]

@@ -8,6 +8,7 @@ checks group by the key. Reports union the rows of several checks.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +116,36 @@ def raw_quality_report(bars: DataFrame) -> DataFrame:
     return rows.unionByName(check_raw_nulls(bars)).unionByName(check_raw_duplicates(bars))
 
 
+@dataclass
+class RawVerification:
+    """Post-load verification of the raw table, as three DataFrames."""
+
+    checks: DataFrame
+    coverage: DataFrame
+    latest: DataFrame
+
+
+def verify_raw(bars: DataFrame, symbol: str = "^GMX", n: int = 3) -> RawVerification:
+    """Checks, per-symbol coverage and one symbol's newest bars; logs the bounded parts.
+
+    The check rows (three) and the newest bars (``n``) are logged; coverage has
+    one row per symbol and company, so it is returned rather than logged.
+    No verdict is given and nothing fails.
+    """
+    from tickmart.operators import reports
+
+    result = RawVerification(
+        checks=raw_quality_report(bars),
+        coverage=reports.symbol_coverage(bars),
+        latest=reports.latest_bars(bars, symbol, n),
+    )
+    for row in result.checks.collect():
+        log.info("raw check: %s", row.asDict())
+    for row in result.latest.collect():
+        log.info("latest %s bar: %s", symbol, row.asDict())
+    return result
+
+
 def mart_quality_report(bars: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Six mart checks, then ``all_checks``: how many passed and the verdict."""
     checks = (

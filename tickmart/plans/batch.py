@@ -69,8 +69,7 @@ def daily_batch_run(
     def stage_load() -> int:
         files, lines = landing_inventory(spark, landing_base, inventory_files, inventory_lines)
         result = load.load_landing_to_raw(files, lines, raw, loaded_at)
-        for row in quality.raw_quality_report(raw.read()).collect():
-            log.info("raw check: %s", row.asDict())
+        quality.verify_raw(raw.read())
         return int(result.stats.agg(F.coalesce(F.sum("inserted"), F.lit(0))).collect()[0][0])
 
     def stage_daily() -> int:
