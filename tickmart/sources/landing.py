@@ -204,3 +204,26 @@ SELECT path, missing FROM (
   FROM ({LIST_LANDING_FILES_SQL.replace("SELECT path, modified_at, size_bytes", "SELECT *").replace("ORDER BY path", "")})
 ) WHERE len(missing) > 0
 """
+
+
+def _sql_field(name: str) -> str:
+    pos = f"list_position(n, '{name}')"
+    raw = f"CASE WHEN coalesce({pos}, 0) > 0 THEN f[{pos}] END"
+    unquoted = (
+        f"CASE WHEN starts_with({raw}, '\"') "
+        f"THEN replace(regexp_extract({raw}, '^\"((?:[^\"]|\"\")*)\"', 1), '\"\"', '\"') ELSE {raw} END"
+    )
+    return f"nullif({unquoted}, '') AS {name}"
+
+
+READ_LANDING_CSV_SQL = f"""
+SELECT path, line_no, {", ".join(_sql_field(c) for c in schemas.LANDING_COLUMNS)},
+  CAST(len(f) AS INTEGER) AS field_count, CAST(len(n) AS INTEGER) AS header_count
+FROM (
+  SELECT l.path, l.line_no, string_split(h.header, ',') AS n,
+    regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1) AS f
+  FROM landing_lines l
+  JOIN ({LIST_LANDING_FILES_SQL.replace("SELECT path, modified_at, size_bytes", "SELECT path, header").replace("ORDER BY path", "")}) h
+  USING (path)
+)
+"""
