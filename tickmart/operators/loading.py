@@ -216,3 +216,91 @@ def load_stats(status: DataFrame, inserted: DataFrame) -> DataFrame:
 def combined_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The raw table as it would stand after appending ``new``."""
     return stored.select(*schemas.BAR_COLUMNS).unionByName(new.select(*schemas.BAR_COLUMNS))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``landing_files``, ``landing_lines`` and
+# ``price_history``, used by the tests.
+# ---------------------------------------------------------------------------
+
+_ISO_SQL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+
+TYPED_LINES_SQL = f"""
+SELECT path, line_no, ticker AS symbol,
+  CASE WHEN regexp_matches("date", '{_ISO_SQL}') THEN TRY_CAST(substr("date", 1, 10) AS DATE) END AS trade_date,
+  company AS company_name,
+  TRY_CAST("open" AS DECIMAL(15,4)) AS open_price, TRY_CAST(high AS DECIMAL(15,4)) AS high_price,
+  TRY_CAST(low AS DECIMAL(15,4)) AS low_price, TRY_CAST("close" AS DECIMAL(15,4)) AS close_price,
+  TRY_CAST(trunc(TRY_CAST(volume AS DECIMAL(38,6))) AS BIGINT) AS volume,
+  field_count, header_count
+FROM ({landing.PARSED_LINES_SQL}) WHERE header_complete
+"""
+
+_NULL_RULES_SQL = ", ".join(
+    f"CASE WHEN {c} IS NULL THEN 'null:{c}' END" for c in REQUIRED_ORDER
+)
+
+CHECKED_LINES_SQL = f"""
+SELECT *, list_filter([
+    CASE WHEN field_count <> header_count THEN 'fields' END, {_NULL_RULES_SQL},
+    CASE WHEN length(symbol) > 20 THEN 'length:symbol' END,
+    CASE WHEN length(company_name) > 150 THEN 'length:company_name' END
+  ], lambda x: x IS NOT NULL) AS violations
+FROM ({TYPED_LINES_SQL})
+"""
+
+_BAR_SQL = "path, line_no, symbol, trade_date, company_name, open_price, high_price, low_price, close_price, volume"
+
+TO_RAW_SCHEMA_SQL = f"SELECT {_BAR_SQL} FROM ({TYPED_LINES_SQL})"
+
+CHECK_CONSTRAINTS_SQL = f"""
+SELECT path, line_no, violations FROM ({CHECKED_LINES_SQL}) WHERE len(violations) > 0
+"""
+
+FILE_STATUS_SQL = f"""
+WITH listed AS (
+  SELECT path, len(list_filter({landing.REQUIRED_NAMES_SQL}, lambda x: NOT list_contains(string_split(header, ','), x))) AS missing
+  FROM ({landing.LIST_LANDING_FILES_SQL.replace("SELECT path, modified_at, size_bytes", "SELECT path, header").replace("ORDER BY path", "")})
+), per_file AS (
+  SELECT path, count(*) AS lines, count(*) FILTER (WHERE len(violations) > 0) AS bad,
+    arg_min(symbol, line_no) AS ticker
+  FROM ({CHECKED_LINES_SQL}) GROUP BY path
+), judged AS (
+  SELECT l.path, l.missing, coalesce(p.bad, 0) AS bad, p.ticker, coalesce(p.lines, 0) AS lines,
+    CASE WHEN l.missing > 0 THEN 'missing columns' WHEN coalesce(p.bad, 0) > 0 THEN 'bad rows' END AS reason
+  FROM listed l LEFT JOIN per_file p USING (path)
+)
+SELECT path, reason IS NULL AS accepted, reason,
+  CAST(CASE WHEN missing > 0 THEN 0 ELSE bad END AS BIGINT) AS bad_rows,
+  CASE WHEN missing > 0 THEN NULL ELSE ticker END AS ticker, CAST(lines AS BIGINT) AS lines
+FROM judged
+"""
+
+REJECT_BAD_FILES_SQL = f"SELECT path, accepted, reason, bad_rows FROM ({FILE_STATUS_SQL})"
+
+UNION_SNAPSHOTS_SQL = f"""
+SELECT {_BAR_SQL} FROM ({CHECKED_LINES_SQL})
+WHERE path IN (SELECT path FROM ({FILE_STATUS_SQL}) WHERE accepted)
+"""
+
+FIRST_WRITE_WINS_SQL = f"""
+SELECT {_BAR_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY path, line_no) AS rn
+  FROM ({UNION_SNAPSHOTS_SQL})
+) WHERE rn = 1
+"""
+
+NEW_BARS_SQL = f"""
+SELECT {_BAR_SQL} FROM ({FIRST_WRITE_WINS_SQL}) w
+WHERE NOT EXISTS (
+  SELECT 1 FROM price_history p WHERE p.symbol = w.symbol AND p.trade_date = w.trade_date
+)
+"""
+
+LOAD_STATS_SQL = f"""
+SELECT s.path, s.ticker,
+  CAST(CASE WHEN s.accepted THEN coalesce(n.inserted, 0) ELSE 0 END AS BIGINT) AS inserted,
+  CAST(CASE WHEN s.accepted THEN s.lines - coalesce(n.inserted, 0) ELSE 0 END AS BIGINT) AS skipped
+FROM ({FILE_STATUS_SQL}) s
+LEFT JOIN (SELECT path, count(*) AS inserted FROM ({NEW_BARS_SQL}) GROUP BY path) n USING (path)
+"""

@@ -216,9 +216,14 @@ def _sql_field(name: str) -> str:
     return f"nullif({unquoted}, '') AS {name}"
 
 
-READ_LANDING_CSV_SQL = f"""
+REQUIRED_NAMES_SQL = "[" + ", ".join(f"'{c}'" for c in schemas.LANDING_COLUMNS) + "]"
+
+# Every line of a listed file with its named fields, counts and whether the
+# file's header names all eight columns.
+PARSED_LINES_SQL = f"""
 SELECT path, line_no, {", ".join(_sql_field(c) for c in schemas.LANDING_COLUMNS)},
-  CAST(len(f) AS INTEGER) AS field_count, CAST(len(n) AS INTEGER) AS header_count
+  CAST(len(f) AS INTEGER) AS field_count, CAST(len(n) AS INTEGER) AS header_count,
+  len(list_filter({REQUIRED_NAMES_SQL}, lambda x: NOT list_contains(n, x))) = 0 AS header_complete
 FROM (
   SELECT l.path, l.line_no, string_split(h.header, ',') AS n,
     regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1) AS f
@@ -227,3 +232,8 @@ FROM (
   USING (path)
 )
 """
+
+READ_LANDING_CSV_SQL = f"""
+SELECT path, line_no, {", ".join(f'"{c}"' for c in schemas.LANDING_COLUMNS)}, field_count, header_count
+FROM ({PARSED_LINES_SQL})
+"""
