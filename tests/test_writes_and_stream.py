@@ -200,3 +200,20 @@ def test_batch_run_twice_leaves_the_same_tables(spark, scratch):
     assert second["daily_mart"] == first["daily_mart"] and second["monthly_mart"] == first["monthly_mart"]
     assert sorted(map(tuple, wh.read("daily_mart").drop("transformed_at").collect())) == daily_before
     assert raw.read().count() == first["load"][1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_write_jobs_match_reference_sql(spark, scale):
+    from conftest import assert_same_rows, duck
+
+    root = data_dir(scale)
+    con = duck(root)
+    cases = [
+        (extract.extract_to_landing_job, vendor.EXTRACT_TO_LANDING_SQL),
+        (transform.refresh_daily_mart_job, transform.REFRESH_DAILY_MART_SQL),
+        (transform.refresh_monthly_mart_job, transform.REFRESH_MONTHLY_MART_SQL),
+        (transform.transform_to_marts_job, transform.TRANSFORM_TO_MARTS_SQL),
+    ]
+    for job, sql in cases:
+        nan = lambda rows: [tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in rows]
+        assert_same_rows(nan(job(spark, root).collect()), nan(con.execute(sql).fetchall()))

@@ -260,3 +260,14 @@ SELECT date, ticker,
   round_even(low * 100, 0) / 100 AS low, round_even(close * 100, 0) / 100 AS close, volume
 FROM ({ADJUST_PRICES_SQL})
 """
+
+EXTRACT_TO_LANDING_SQL = """
+SELECT replace(v.ticker, '.', '_') || '_raw_2026-01-09.csv' AS path, CAST(v.date AS DATE) AS date,
+  v.ticker, l.company,
+  round_even(v.open * (v.adj_close / v.close) * 100, 0) / 100 AS open,
+  round_even(v.high * (v.adj_close / v.close) * 100, 0) / 100 AS high,
+  round_even(v.low * (v.adj_close / v.close) * 100, 0) / 100 AS low,
+  round_even(v.adj_close * 100, 0) / 100 AS close, v.volume
+FROM vendor_bars v JOIN listings l ON l.ticker = v.ticker
+WHERE CAST(v.date AS DATE) BETWEEN DATE '2021-01-09' AND DATE '2026-01-09'
+"""
