@@ -34,18 +34,22 @@ def daily_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Previous close and 4 dp percent change of every stored bar."""
     return metrics.daily_returns(tables.price_history(spark, root))
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """7- and 30-bar mean close of every stored bar, 4 dp."""
     return metrics.moving_averages(tables.price_history(spark, root))
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """7-bar population standard deviation of the close, 6 dp."""
     return metrics.rolling_volatility(tables.price_history(spark, root))
 
 
 def daily_mart_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The daily mart's serial ids: each bar's position in (symbol, date) order."""
     return metrics.daily_mart_ids(tables.price_history(spark, root))
 
 
@@ -55,19 +59,23 @@ def monthly_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_open_close(spark: SparkSession, root: str) -> DataFrame:
+    """First and last close of each symbol-month."""
     return metrics.month_open_close(tables.price_history(spark, root))
 
 
 def monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """In-month percent change from first to last close, 4 dp."""
     return metrics.monthly_returns(tables.price_history(spark, root))
 
 
 def ma_crossovers(spark: SparkSession, root: str) -> DataFrame:
+    """Bars where the 7-bar average crosses the 30-bar average, with direction."""
     bars = tables.price_history(spark, root)
     return signals.ma_crossovers(metrics.with_daily_metrics(bars))
 
 
 def sector_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector and month: symbols traded, mean monthly return, total volume."""
     months = metrics.monthly_aggregates(tables.price_history(spark, root))
     return signals.sector_rollup(months, tables.listings(spark, root))
 
@@ -76,55 +84,68 @@ def sector_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and company: bar count, date span, mean/min/max close to cents."""
     return reports.symbol_summary(tables.price_history(spark, root))
 
 
 def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and company: row count and date span."""
     return reports.symbol_coverage(tables.price_history(spark, root))
 
 
 def latest_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's newest bar with its close and volume."""
     return reports.latest_price(tables.price_history(spark, root))
 
 
 def latest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The newest three bars of one symbol (default the benchmark index)."""
     return reports.latest_bars(tables.price_history(spark, root))
 
 
 def daily_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The newest five daily-mart rows of one symbol."""
     return reports.daily_preview(tables.price_history(spark, root))
 
 
 def monthly_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The newest twelve monthly-mart rows, month descending then symbol."""
     months = metrics.monthly_aggregates(tables.price_history(spark, root))
     return reports.monthly_preview(months)
 
 
 def recent_returns(spark: SparkSession, root: str) -> DataFrame:
+    """First 20 rows by symbol then newest date, with previous close and return."""
     return reports.recent_returns(tables.price_history(spark, root))
 
 
 def recent_moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    """First 30 rows by symbol then newest date, with both averages to cents."""
     return reports.recent_moving_averages(tables.price_history(spark, root))
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and month: mean, lowest and highest close to cents, total volume."""
     return reports.monthly_summary(tables.price_history(spark, root))
 
 
 def recent_months(spark: SparkSession, root: str) -> DataFrame:
+    """First 24 monthly-summary rows by symbol then newest month."""
     return reports.recent_months(tables.price_history(spark, root))
 
 
 def best_days(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest single-day gains, ranked on the return to cents."""
     return reports.best_days(tables.price_history(spark, root))
 
 
 def price_range(spark: SparkSession, root: str) -> DataFrame:
+    """One symbol's bars over an inclusive date range (default 2025)."""
     return reports.price_range(tables.price_history(spark, root))
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in the raw table, the daily mart and the monthly mart."""
     return reports.table_counts(tables.price_history(spark, root))
 
 
@@ -139,48 +160,58 @@ def _marts(spark: SparkSession, root: str):
 
 
 def check_raw_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows missing a date, symbol or close; expects none."""
     return quality.check_raw_nulls(tables.price_history(spark, root))
 
 
 def check_raw_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw keys stored more than once; expects none."""
     return quality.check_raw_duplicates(tables.price_history(spark, root))
 
 
 def check_row_parity(spark: SparkSession, root: str) -> DataFrame:
+    """The daily mart has exactly one row per raw row."""
     bars, daily, _ = _marts(spark, root)
     return quality.check_row_parity(bars, daily)
 
 
 def check_null_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-mart rows without a trade date; expects none."""
     _, daily, _ = _marts(spark, root)
     return quality.check_null_dates(daily)
 
 
 def check_null_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-mart rows without a close; expects none."""
     _, daily, _ = _marts(spark, root)
     return quality.check_null_closes(daily)
 
 
 def check_null_returns(spark: SparkSession, root: str) -> DataFrame:
+    """NULL returns against the number of symbols (totals only)."""
     bars, daily, _ = _marts(spark, root)
     return quality.check_null_returns(bars, daily)
 
 
 def check_month_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct months in the monthly mart; informational."""
     _, _, monthly = _marts(spark, root)
     return quality.check_month_coverage(monthly)
 
 
 def check_mart_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-mart keys that occur more than once; expects none."""
     _, daily, _ = _marts(spark, root)
     return quality.check_mart_duplicates(daily)
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Post-load checks of the raw table: rows, nulls, duplicate keys."""
     return quality.raw_quality_report(tables.price_history(spark, root))
 
 
 def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The six mart checks and a verdict row."""
     bars, daily, monthly = _marts(spark, root)
     return quality.mart_quality_report(bars, daily, monthly)
 
@@ -189,26 +220,32 @@ def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_history(spark: SparkSession, root: str) -> DataFrame:
+    """The trailing five years of vendor bars of every tracked ticker."""
     return vendor.select_history(tables.vendor_bars(spark, root), tables.listings(spark, root))
 
 
 def adjust_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Split- and dividend-adjusted prices of every vendor bar."""
     return vendor.adjust_prices(tables.vendor_bars(spark, root))
 
 
 def round_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Adjusted vendor prices rounded to cents as the landing files store them."""
     return vendor.round_prices(vendor.adjust_prices(tables.vendor_bars(spark, root)))
 
 
 def tag_company(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor bars of tracked tickers with the listing's company name."""
     return vendor.tag_company(tables.vendor_bars(spark, root), tables.listings(spark, root))
 
 
 def missing_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked tickers without vendor bars in the five-year window."""
     return vendor.missing_symbols(tables.vendor_bars(spark, root), tables.listings(spark, root))
 
 
 def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked ticker: bars fetched, their span, and success."""
     return vendor.extraction_summary(tables.vendor_bars(spark, root), tables.listings(spark, root))
 
 
@@ -220,35 +257,43 @@ def _landing(spark: SparkSession, root: str):
 
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files the loader picks up, in load-priority (path) order."""
     return landing.list_landing_files(tables.landing_files(spark, root))
 
 
 def validate_landing_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose header lacks required names, and which."""
     return landing.validate_landing_headers(tables.landing_files(spark, root))
 
 
 def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed data line as named text fields, bound by header name."""
     files, lines = _landing(spark, root)
     return landing.read_landing_csv(files, lines).drop("header_complete")
 
 
 def to_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines typed into raw-table columns."""
     return loading.to_raw_schema(*_landing(spark, root))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines that break a raw-table rule, with the rules broken."""
     return loading.check_constraints(*_landing(spark, root))
 
 
 def reject_bad_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file accepted or rejected whole, with the reason."""
     return loading.reject_bad_files(*_landing(spark, root))
 
 
 def union_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of all accepted landed files."""
     return loading.accepted_rows(*_landing(spark, root))
 
 
 def first_write_wins(spark: SparkSession, root: str) -> DataFrame:
+    """One landed row per key: the earliest file, then line."""
     return loading.first_write_wins(loading.accepted_rows(*_landing(spark, root)))
 
 
@@ -260,6 +305,7 @@ def _new_bars(spark: SparkSession, root: str, checked: DataFrame | None = None)
 
 
 def new_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars whose key is not stored yet: what a load appends."""
     return _new_bars(spark, root)
 
 
@@ -272,10 +318,12 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_bars(spark: SparkSession, root: str) -> DataFrame:
+    """New bars dated before their symbol's newest stored bar."""
     return diagnostics.late_bars(_new_bars(spark, root), tables.price_history(spark, root))
 
 
 def snapshot_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Landed closes that differ from the kept close of their key."""
     rows = loading.accepted_rows(*_landing(spark, root))
     winners = loading.first_write_wins(rows)
     return diagnostics.snapshot_price_drift(rows, winners, tables.price_history(spark, root))
@@ -295,20 +343,24 @@ def _combined(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def mid_month_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol-months that would carry two company names after a load."""
     combined, _ = _combined(spark, root)
     return diagnostics.mid_month_renames(combined)
 
 
 def return_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that would fail the daily refresh after a load."""
     combined, _ = _combined(spark, root)
     return diagnostics.return_blockers(combined)
 
 
 def refresh_daily_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-mart rows that a load's new bars change."""
     combined, new = _combined(spark, root)
     return incremental.changed_daily_rows(combined, new)
 
 
 def refresh_monthly_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly-mart rows of symbol-months that receive new bars."""
     combined, new = _combined(spark, root)
     return incremental.changed_monthly_rows(combined, new)
