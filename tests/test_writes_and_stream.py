@@ -217,3 +217,23 @@ def test_write_jobs_match_reference_sql(spark, scale):
     for job, sql in cases:
         nan = lambda rows: [tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in rows]
         assert_same_rows(nan(job(spark, root).collect()), nan(con.execute(sql).fetchall()))
+
+
+def test_refresh_fails_on_a_repeated_key(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    transform.refresh_daily_mart(_bars(spark, ["1", "2"]), wh)
+    before = wh.current_path("daily_mart")
+    repeated = _bars(spark, ["1", "2"]).unionByName(_bars(spark, ["1"]))
+    with pytest.raises(Exception):
+        transform.refresh_daily_mart(repeated, wh)
+    assert wh.current_path("daily_mart") == before
+
+
+def test_repeated_key_check_adds_no_shuffle(spark, small):
+    from tickmart.operators import metrics as m
+
+    bars = tables.price_history(spark, small)
+    df = m.daily_mart(bars, "2024-01-01 00:00:00", fail_on_repeated_keys=True)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(symbol") == 1

@@ -112,14 +112,27 @@ def rolling_volatility(bars: DataFrame, n: int = SHORT_FRAME) -> DataFrame:
     )
 
 
-def daily_mart(bars: DataFrame, transformed_at: dt.datetime | str | None = None) -> DataFrame:
+def daily_mart(
+    bars: DataFrame,
+    transformed_at: dt.datetime | str | None = None,
+    fail_on_repeated_keys: bool = False,
+) -> DataFrame:
     """Each bar with its four metrics, a serial id and the run's audit time.
 
     The id numbers bars 1, 2, ... in (symbol, trade_date) order, symbols
     compared bytewise; its per-symbol part comes from the same window as the
-    metrics.
+    metrics. With ``fail_on_repeated_keys`` a (symbol, trade_date) stored
+    twice fails the job; the count runs in the same partitioning and sort as
+    the metrics, so the check adds no shuffle.
     """
     metrics = with_daily_metrics(bars.select(*schemas.BAR_COLUMNS))
+    if fail_on_repeated_keys:
+        copies = F.count(F.lit(1)).over(Window.partitionBy("symbol", "trade_date"))
+        repeated = F.when(copies > 1, F.raise_error(F.concat(
+            F.lit("repeated key in the daily mart: "), F.col("symbol"), F.lit(" "),
+            F.col("trade_date").cast("string"),
+        )))
+        metrics = metrics.withColumn("_repeated", repeated).where(F.col("_repeated").isNull()).drop("_repeated")
     numbered = with_serial_id(
         metrics, "symbol", ["trade_date"], position=F.row_number().over(by_symbol())
     )
