@@ -304,15 +304,24 @@ def _new_bars(spark: SparkSession, root: str, checked: DataFrame | None = None)
     return loading.new_bars(loading.first_write_wins(accepted), tables.price_history(spark, root))
 
 
+def _staged_lines(spark: SparkSession, files: DataFrame, lines: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return loading.typed_with_violations(files, lines).checkpoint(eager=True)
+
+
 def new_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars whose key is not stored yet: what a load appends."""
     return _new_bars(spark, root)
 
 
 def load_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per-file counts; the verdicts and the new bars share one parse of the lines."""
+    """Per-file counts; the verdicts and the new bars share one parse of the lines.
+
+    The parsed and checked lines are read twice (for the verdicts and for the
+    winners), so they are staged once in the reliable checkpoint folder.
+    """
     files, lines = _landing(spark, root)
-    checked = loading.typed_with_violations(files, lines)
+    checked = _staged_lines(spark, files, lines)
     status = loading.file_status(files, lines, checked=checked)
     return loading.load_stats(status, _new_bars(spark, root, checked))
 
@@ -323,8 +332,13 @@ def late_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_price_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Landed closes that differ from the kept close of their key."""
-    rows = loading.accepted_rows(*_landing(spark, root))
+    """Landed closes that differ from the kept close of their key.
+
+    The accepted rows are read twice (each row, and the winner of its key),
+    so they are staged once in the reliable checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = loading.accepted_rows(*_landing(spark, root)).checkpoint(eager=True)
     winners = loading.first_write_wins(rows)
     return diagnostics.snapshot_price_drift(rows, winners, tables.price_history(spark, root))
 
