@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
-from test_landing_bruteforce import BAR, python_load
+from test_landing_bruteforce import python_load
 from tickmart import jobs, schemas
 from tickmart.operators import incremental, loading, metrics
 

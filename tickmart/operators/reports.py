@@ -18,7 +18,6 @@ from tickmart import schemas
 from tickmart.functions.dates import as_date, month_start
 from tickmart.functions.numeric import (
     CENTS,
-    PRICE,
     RETURN_CENTS,
     RETURN_PCT,
     exact_mean,
