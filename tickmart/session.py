@@ -17,8 +17,7 @@ from pyspark.sql import SparkSession
 # overflow fail the job (as a database column would), AQE re-plans joins and
 # skewed partitions from runtime sizes (coalescing small shuffle partitions
 # towards the advisory size, splitting a partition five times the median and
-# over 256 MB), and CSV column pruning stays off so a row with surplus fields
-# is always seen. On a large cluster set ``spark.sql.shuffle.partitions`` to
+# over 256 MB). On a large cluster set ``spark.sql.shuffle.partitions`` to
 # about the largest shuffle's size over the advisory size; AQE coalesces the
 # rest.
 DEFAULT_CONF = {
@@ -29,7 +28,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
-    "spark.sql.csv.parser.columnPruning.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
