@@ -116,3 +116,21 @@ def appended_rows(raw: RawTable) -> DataFrame:
     spark = raw.spark
     appended = RawTable(spark, raw.append_path)
     return appended.read().select(*load.INSERTED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``landing_files``, ``landing_lines`` and
+# ``price_history``: the bars an ingest of every landed file appends, without
+# the load-time columns (``id``, ``ingested_at``).
+# ---------------------------------------------------------------------------
+
+INGESTED_BARS_SQL = f"""
+SELECT symbol, trade_date, company_name, open_price, high_price, low_price, close_price, volume FROM (
+  SELECT u.*, row_number() OVER (
+    PARTITION BY u.symbol, u.trade_date ORDER BY f.modified_at, u.path, u.line_no) AS rn
+  FROM ({loading.UNION_SNAPSHOTS_SQL}) u JOIN landing_files f USING (path)
+) w
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM price_history p WHERE p.symbol = w.symbol AND p.trade_date = w.trade_date
+)
+"""
