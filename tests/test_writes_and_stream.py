@@ -237,3 +237,16 @@ def test_repeated_key_check_adds_no_shuffle(spark, small):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(symbol") == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_load_jobs_match_reference_sql(spark, scale):
+    from conftest import assert_same_rows, duck
+
+    root = data_dir(scale)
+    con = duck(root)
+    for job, sql in ((load.load_landing_to_raw_job, load.LOADED_BARS_SQL),
+                     (load.rebuild_raw_from_landing_job, load.REBUILT_RAW_SQL)):
+        got = job(spark, root)
+        assert got.where("ingested_at IS NULL").count() == 0
+        assert_same_rows(got.drop("ingested_at").collect(), con.execute(sql).fetchall())

@@ -131,3 +131,22 @@ def rebuild_raw_from_landing_job(spark: SparkSession, root: str) -> DataFrame:
     dest = new_work_dir(spark, "raw-rebuilt")
     result = rebuild_raw_from_landing(tables.landing_files(spark, root), tables.landing_lines(spark, root), dest)
     return result.inserted
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``landing_files``, ``landing_lines`` and
+# ``price_history``: the bars a load appends with their ids, without the load
+# time. New ids continue from the largest stored id in (path, line_no) order.
+# ---------------------------------------------------------------------------
+
+LOADED_BARS_SQL = f"""
+SELECT symbol, trade_date, company_name, open_price, high_price, low_price, close_price, volume,
+  (SELECT coalesce(max(id), 0) FROM price_history) + row_number() OVER (ORDER BY path, line_no) AS id
+FROM ({loading.NEW_BARS_SQL})
+"""
+
+REBUILT_RAW_SQL = f"""
+SELECT symbol, trade_date, company_name, open_price, high_price, low_price, close_price, volume,
+  row_number() OVER (ORDER BY path, line_no) AS id
+FROM ({loading.FIRST_WRITE_WINS_SQL})
+"""
