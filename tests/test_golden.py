@@ -189,3 +189,16 @@ def test_verify_raw_returns_checks_coverage_and_latest(bars):
     assert checks["raw_duplicates"]["passed"] is True
     assert [r["symbol"] for r in result.coverage.collect()] == ["AAA", "BBB.NS", "CCC"]
     assert [r["trade_date"] for r in result.latest.collect()] == [D("2024-02-05"), D("2024-02-02"), D("2024-02-01")]
+
+
+def test_mart_quality_report_fails_on_broken_marts(bars):
+    daily = metrics.with_daily_metrics(bars)
+    second_bar = daily.where((F.col("symbol") == "AAA") & (F.col("trade_date") == D("2024-01-25")))
+    broken = daily.unionByName(second_bar).withColumn(
+        "close_price", F.when(F.col("symbol") == "CCC", None).otherwise(F.col("close_price"))
+    )
+    rows = {r["check"]: r for r in quality.mart_quality_report(bars, broken, metrics.monthly_aggregates(bars)).collect()}
+    assert rows["row_parity"]["passed"] is False and rows["mart_duplicates"]["observed"] == 1
+    assert rows["null_closes"]["observed"] == 1
+    assert rows["month_coverage"]["passed"] is True
+    assert rows["all_checks"]["passed"] is False and rows["all_checks"]["observed"] == 3

@@ -146,16 +146,56 @@ def verify_raw(bars: DataFrame, symbol: str = "^GMX", n: int = 3) -> RawVerifica
     return result
 
 
+def _one_row(parts: list[DataFrame]) -> DataFrame:
+    """One row holding every column of several one-row aggregates (union, then sum)."""
+    names = [c for part in parts for c in part.columns]
+    aligned = [
+        part.select(*[(F.col(c) if c in part.columns else F.lit(0)).cast("long").alias(c) for c in names])
+        for part in parts
+    ]
+    out = aligned[0]
+    for part in aligned[1:]:
+        out = out.unionByName(part)
+    return out.agg(*[F.sum(c).alias(c) for c in names])
+
+
 def mart_quality_report(bars: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Six mart checks, then ``all_checks``: how many passed and the verdict."""
-    checks = (
-        check_row_parity(bars, daily)
-        .unionByName(check_null_dates(daily))
-        .unionByName(check_null_closes(daily))
-        .unionByName(check_null_returns(bars, daily))
-        .unionByName(check_month_coverage(monthly))
-        .unionByName(check_mart_duplicates(daily))
-    )
+    """Six mart checks, then ``all_checks``: how many passed and the verdict.
+
+    Each table is read once: one aggregate over the raw table (rows and
+    distinct symbols), one over the daily mart (rows and NULL counts), one
+    for its repeated keys and one for the monthly mart's months.
+    """
+    per_symbol = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    stats = _one_row([
+        per_symbol.agg(F.sum("n").alias("raw_rows"), F.count(F.lit(1)).alias("symbols")),
+        daily.agg(
+            F.count(F.lit(1)).alias("mart_rows"),
+            F.count_if(F.col("trade_date").isNull()).alias("null_dates"),
+            F.count_if(F.col("close_price").isNull()).alias("null_closes"),
+            F.count_if(F.col("daily_return_pct").isNull()).alias("null_returns"),
+        ),
+        monthly.select("month_start").distinct().agg(F.count(F.lit(1)).alias("months")),
+        _duplicate_keys(daily, ["symbol", "trade_date"]),
+    ])
+    specs = [
+        ("row_parity", "mart_rows", F.col("raw_rows")),
+        ("null_dates", "null_dates", F.lit(0)),
+        ("null_closes", "null_closes", F.lit(0)),
+        ("null_returns", "null_returns", F.col("symbols")),
+        ("month_coverage", "months", None),
+        ("mart_duplicates", "dups", F.lit(0)),
+    ]
+    rows = []
+    for name, observed, expected in specs:
+        obs = F.col(observed).cast("long")
+        if expected is None:
+            exp, passed = F.lit(None).cast("long"), F.lit(True)
+        else:
+            exp = expected.cast("long")
+            passed = F.coalesce(obs == exp, F.lit(False))
+        rows.append(F.struct(F.lit(name).alias("check"), obs.alias("observed"), exp.alias("expected"), passed.alias("passed")))
+    checks = stats.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
     verdict = checks.agg(
         F.lit("all_checks").alias("check"),
         F.count_if("passed").cast("long").alias("observed"),
