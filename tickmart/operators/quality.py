@@ -2,7 +2,8 @@
 
 Each check is a one-row DataFrame ``(check, observed, expected, passed)``.
 Counts are single aggregates (one pass, partial aggregation); duplicate-key
-checks group by the key. Reports union the rows of several checks.
+checks group by the key. The mart report computes all its figures with one
+aggregate per table and expands them into check rows.
 """
 
 from __future__ import annotations
