@@ -55,10 +55,11 @@ def _load_time(at: dt.datetime | str | None) -> Column:
 def stage_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Parse, type and check every landed line once, into the reliable checkpoint.
 
-    Every later step of a load (file verdicts, winners, new bars, stats)
-    reads this staged table instead of parsing the lines again.
+    The per-file verdict and every later step of a load (winners, new bars,
+    stats) read this staged table instead of parsing the lines again.
     """
-    return loading.with_file_verdict(loading.typed_with_violations(files, lines)).checkpoint(eager=True)
+    checked = loading.typed_with_violations(files, lines).checkpoint(eager=True)
+    return loading.with_file_verdict(checked)
 
 
 def plan_new_bars(files: DataFrame, staged: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
