@@ -158,3 +158,17 @@ def test_violations_are_listed_in_rule_order(spark):
         1: ["fields", "null:trade_date", "null:symbol", "null:low_price"],
         2: ["length:symbol", "length:company_name"],
     }
+
+
+def test_both_file_verdicts_agree(spark):
+    good = "2024-01-02,AAA,A Co,1,2,0.5,1.5,100"
+    files = [
+        ("landing/h/A_raw_2024-01-03.csv", HEADER, [good, "2024-01-03,AAA,A Co,1,2,0.5,,100"]),
+        ("landing/h/B_raw_2024-01-03.csv", HEADER, [good, "2024-01-03,AAA,A Co,1,2,0.5,1.6,100"]),
+    ]
+    f, ln = landing(spark, files)
+    checked = loading.typed_with_violations(f, ln)
+    window = loading.with_file_verdict(checked, small=True).select("path", "line_no", "file_bad").collect()
+    joined = loading.with_file_verdict(checked, small=False).select("path", "line_no", "file_bad").collect()
+    assert sorted(map(tuple, window)) == sorted(map(tuple, joined))
+    assert {r["path"]: r["file_bad"] for r in window} == {files[0][0]: True, files[1][0]: False}

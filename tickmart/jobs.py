@@ -298,9 +298,15 @@ def first_write_wins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _new_bars(spark: SparkSession, root: str, checked: DataFrame | None = None) -> DataFrame:
+    """New bars from landed lines, or from lines already parsed and staged."""
     if checked is None:
-        checked = loading.typed_with_violations(*_landing(spark, root))
-    accepted = loading.with_file_verdict(checked).where("NOT file_bad").select(*loading.TYPED_COLUMNS)
+        files, lines = _landing(spark, root)
+        verdicts = loading.with_file_verdict(
+            loading.typed_with_violations(files, lines), tables.is_small_scan(lines)
+        )
+    else:
+        verdicts = loading.with_file_verdict(checked)
+    accepted = verdicts.where("NOT file_bad").select(*loading.TYPED_COLUMNS)
     return loading.new_bars(loading.first_write_wins(accepted), tables.price_history(spark, root))
 
 

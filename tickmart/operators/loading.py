@@ -24,7 +24,7 @@ from tickmart.functions.dates import parse_iso_date
 from tickmart.functions.numeric import PRICE
 from pyspark.sql.types import DecimalType
 
-from tickmart.sources import landing
+from tickmart.sources import landing, tables
 
 _WHOLE = DecimalType(38, 6)
 
@@ -147,14 +147,22 @@ def reject_bad_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return file_status(files, lines).select("path", "accepted", "reason", "bad_rows")
 
 
-def with_file_verdict(checked: DataFrame) -> DataFrame:
+def with_file_verdict(checked: DataFrame, small: bool = False) -> DataFrame:
     """Typed lines with ``file_bad``: whether any line of the same file breaks a rule.
 
-    The verdict is a grouped aggregate per file (partial aggregation, so even
-    a very large file is reduced inside each task) joined back to the lines;
-    the file side holds one row per file, so AQE broadcasts it when small and
-    splits a skewed file's partition when it shuffles.
+    By default the verdict is a grouped aggregate per file (partial
+    aggregation, so even a very large file is reduced inside each task)
+    joined back to the lines; the file side holds one row per file, so AQE
+    broadcasts it when small and splits a skewed file's partition when it
+    shuffles. For a ``small`` input, whose lines are already hashed on
+    ``path`` by the parse, a window over each file does the same in the same
+    pass, without reading the lines twice.
     """
+    if small:
+        from pyspark.sql import Window
+
+        bad = F.max(F.size("violations") > 0).over(Window.partitionBy("path"))
+        return checked.withColumn("file_bad", bad)
     verdicts = checked.groupBy("path").agg(F.max(F.size("violations") > 0).alias("file_bad"))
     return checked.join(verdicts, "path")
 
@@ -162,10 +170,11 @@ def with_file_verdict(checked: DataFrame) -> DataFrame:
 def accepted_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed rows of accepted files only (``union_snapshots``).
 
-    The lines are scanned once; a file is dropped when any of its rows
-    breaks a rule. Files whose header lacks a name never reach this point.
+    A file is dropped when any of its rows breaks a rule. Files whose header
+    lacks a name never reach this point.
     """
-    verdicts = with_file_verdict(typed_with_violations(files, lines))
+    small = tables.is_small_scan(lines)
+    verdicts = with_file_verdict(typed_with_violations(files, lines), small)
     return verdicts.where(~F.col("file_bad")).select(*TYPED_COLUMNS)
 
 

@@ -52,7 +52,15 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     ``key`` into ``spark.sql.shuffle.partitions`` parts, the distribution a
     later window or aggregate on ``key`` needs, so that one reuses it.
     """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+    if not is_small_scan(df):
         return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def is_small_scan(df: DataFrame) -> bool:
+    """Whether a scan has fewer partitions than the cluster has cores.
+
+    Each scan partition holds at most ``spark.sql.files.maxPartitionBytes``,
+    so such a scan is small by construction.
+    """
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
