@@ -19,7 +19,12 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="tickmart-tests", shuffle_partitions=4)
+    session = build_session(
+        "local[4]",
+        app_name="tickmart-tests",
+        shuffle_partitions=4,
+        conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-warehouse-")},
+    )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickmart-test-ckpt-"))
     yield session
