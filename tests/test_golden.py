@@ -202,3 +202,15 @@ def test_mart_quality_report_fails_on_broken_marts(bars):
     assert rows["null_closes"]["observed"] == 1
     assert rows["month_coverage"]["passed"] is True
     assert rows["all_checks"]["passed"] is False and rows["all_checks"]["observed"] == 3
+
+
+def test_strict_verdict_raises_on_a_failed_check():
+    rows = [
+        {"check": "row_parity", "passed": True},
+        {"check": "mart_duplicates", "passed": False},
+        {"check": "all_checks", "passed": False},
+    ]
+    assert quality.log_verdict(rows) is False
+    with pytest.raises(AssertionError):
+        quality.log_verdict(rows, strict=True)
+    assert quality.log_verdict(rows[:1], strict=True) is True
