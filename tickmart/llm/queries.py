@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import chat, decontaminate, language, lines, nearest, packing, simhash, urls
+from tickmart.llm import chat, decontaminate, extraction, language, lines, mixing, nearest, packing, simhash, urls
 from tickmart.llm.staging import read
 
 
@@ -68,3 +68,15 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation as seen by each of its participants."""
     return chat.perspectives(read(spark, root, "conversations"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of all documents; a fifth is held out from learning."""
+    held_out = remainder("doc_id", 5) == 1
+    found = mixing.scored(read(spark, root, "documents"), train=~held_out)
+    return found.withColumn("held_out", held_out)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.main_text(read(spark, root, "pages"))

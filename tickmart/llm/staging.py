@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.session import ensure_checkpoint_dir
+from tickmart.session import ensure_checkpoint_dir, new_work_dir
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -24,3 +24,10 @@ def staged(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``staged``, but as Parquet, for tables of many small or repetitive rows."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
