@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm import decontaminate, language, lines, packing, queries, simhash
-from tickmart.llm.staging import read
+from tickmart.llm.staging import read, staged
 from tickmart.session import new_work_dir
 
 
@@ -23,8 +23,7 @@ def _only(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language; texts without letters go."""
-    found = language.identify(docs)
-    return _only(docs, found.where("lang_pred != 'und'"))
+    return language.with_language(docs).where("lang_pred != 'und'").select(*docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +33,10 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, width=3, distance=3)
-    kept = _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    again = _only(kept, repeated).dropDuplicates(["doc_id"])
-    ids = repeated.select(F.col("doc_id").alias("repeated_id"))
-    return kept.join(ids, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left_anti").union(again)
+    groups = staged(simhash.near_duplicates(docs, width=3, distance=3).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    ids = groups.groupBy("doc_id").count()
+    repeated = _only(docs, ids.where("count > 1")).dropDuplicates(["doc_id"])
+    return _only(docs, ids.where("count = 1")).union(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # One, two and three bytes: each has its own part of the presence vector.
 PARTS = (256, 4096, 12288)
@@ -76,7 +77,7 @@ def labelled_sample(docs: DataFrame, label: str, per_language: int, most_languag
     return [r[0] for r in rows], [str(r[1]) for r in rows]
 
 
-def identify(docs: DataFrame, train: Column | None = None, label: str = "lang", per_language: int = 250, most_languages: int = 32) -> DataFrame:
+def with_language(docs: DataFrame, train: Column | None = None, label: str = "lang", per_language: int = 250, most_languages: int = 32) -> DataFrame:
     """Predict the language of every text.
 
     Learns from the rows where ``train`` holds (all, if None) and ``label``
@@ -86,25 +87,37 @@ def identify(docs: DataFrame, train: Column | None = None, label: str = "lang",
     ``und`` with score 0; so is every text if there is nothing to learn from.
     Repeated rows come back repeated; an empty table gives no rows.
 
-    Returns ``doc_id, lang_pred, score``. The score is the best language's
-    share of the languages' exponentiated regression values.
+    Returns all columns of ``docs`` with ``lang_pred`` and ``score`` (replaced
+    if there). The score is the best language's share of the languages'
+    exponentiated regression values. Rows stay where they are: nothing is
+    shuffled.
     """
     source = docs if train is None else docs.where(train)
     texts, labels = labelled_sample(source.select("doc_id", F.col("text").cast("string"), label), label, per_language, most_languages)
     model = docs.sparkSession.sparkContext.broadcast(fit(texts, labels) if texts else None)
 
+    rows = docs.drop("lang_pred", "score")
+    at = rows.columns.index("text")
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 some = batch.slice(start, ROWS_AT_ONCE)
-                texts = [t or "" for t in some.column(1).to_pylist()]
+                texts = [t or "" for t in some.column(at).to_pylist()]
                 names, sure = np.full(len(texts), "und", object), np.zeros(len(texts))
                 lettered = [i for i, t in enumerate(texts) if _LETTER.search(t)]
                 if lettered and model.value:
                     values = np.exp(4 * model.value.scores([texts[i] for i in lettered]).astype("f8"))
                     names[lettered] = np.array(model.value.languages, object)[values.argmax(1)]
                     sure[lettered] = values.max(1) / values.sum(1)
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(names, pa.string()), pa.array(sure)], ["doc_id", "lang_pred", "score"])
+                found = [*some.columns, pa.array(names, pa.string()), pa.array(sure)]
+                yield pa.RecordBatch.from_arrays(found, [*some.schema.names, "lang_pred", "score"])
+
+    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return rows.mapInArrow(predict, schema)
+
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+def identify(docs: DataFrame, train: Column | None = None, label: str = "lang") -> DataFrame:
+    """``doc_id, lang_pred, score`` of every row, as ``with_language`` finds them."""
+    found = with_language(docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col(label).alias("known"), (F.lit(True) if train is None else train).alias("learn")), F.col("learn"), "known")
+    return found.select("doc_id", "lang_pred", "score")

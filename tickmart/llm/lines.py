@@ -122,8 +122,9 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, constant: float =
     rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"), F.struct("*").alias("row"))
     lines = staged(parsed_lines(rows, min_tokens))
     drop = recurring_lines(lines, constant).groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    joined = rows.alias("r").join(staged(drop).alias("d"), F.col("r.doc").eqNullSafe(F.col("d.doc")), "left")
-    left = joined.select("row", "r.text", "lines", _without(F.col("r.text"), F.col("lines")).alias("left"))
+    joined = rows.drop("text").alias("r").join(staged(drop).alias("d"), F.col("r.doc").eqNullSafe(F.col("d.doc")), "left")
+    text = F.col("row")["text"].cast("string")
+    left = joined.select("row", text.alias("text"), "lines", _without(text, F.col("lines")).alias("left"))
     spared = F.lit(spare_copies) & ~F.col("left").rlike(r"\S")
     left = left.select("row", F.when(spared, F.col("text")).otherwise(F.col("left")).alias("left"), F.when(spared | F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n"))
     changed = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
