@@ -160,15 +160,28 @@ def test_violations_are_listed_in_rule_order(spark):
     }
 
 
-def test_both_file_verdicts_agree(spark):
+def test_same_rows_from_one_and_many_partitions(spark):
     good = "2024-01-02,AAA,A Co,1,2,0.5,1.5,100"
-    files = [
+    f, ln = landing(spark, [
         ("landing/h/A_raw_2024-01-03.csv", HEADER, [good, "2024-01-03,AAA,A Co,1,2,0.5,,100"]),
         ("landing/h/B_raw_2024-01-03.csv", HEADER, [good, "2024-01-03,AAA,A Co,1,2,0.5,1.6,100"]),
-    ]
-    f, ln = landing(spark, files)
-    checked = loading.typed_with_violations(f, ln)
-    window = loading.with_file_verdict(checked, small=True).select("path", "line_no", "file_bad").collect()
-    joined = loading.with_file_verdict(checked, small=False).select("path", "line_no", "file_bad").collect()
-    assert sorted(map(tuple, window)) == sorted(map(tuple, joined))
-    assert {r["path"]: r["file_bad"] for r in window} == {files[0][0]: True, files[1][0]: False}
+    ])
+    one, many = (sorted(map(tuple, loading.accepted_rows(f, ln.repartition(n)).collect())) for n in (1, 16))
+    assert one == many and {r[0] for r in one} == {"landing/h/B_raw_2024-01-03.csv"}
+
+
+def test_long_quoted_company_rejects_its_file_only(spark):
+    good = "2024-01-02,AAA,A Co,1,2,0.5,1.5,100"
+    f, ln = landing(spark, [
+        ("landing/h/A_raw_2024-01-03.csv", HEADER, [good.replace("A Co", '"' + 'x,""' * 25_000 + '"')]),
+        ("landing/h/B_raw_2024-01-03.csv", HEADER, [good]),
+    ])
+    got = {r["path"][10:11]: r["accepted"] for r in loading.reject_bad_files(f, ln).collect()}
+    assert got == {"A": False, "B": True}
+
+
+def test_volumes_are_truncated(spark):
+    texts = {"100.9999999": 100, "-0.9999999": 0, "1e3": 1000, ".5": 0, "7": 7, "123.0": 123, "x": None, "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r[0]: r[1] for r in df.select("t", loading.parse_volume(df["t"])).collect()}
+    assert got == texts

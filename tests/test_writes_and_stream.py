@@ -117,24 +117,28 @@ def test_stream_ingest_survives_restart(spark, scratch):
     base = f"{scratch}/root"
     _write_file(base, "landing/f1/A_raw_2024-01-03.csv", HEADER,
                 ["2024-01-02,AAA,A Co,1,2,0.5,1.50,100"], dt.datetime(2024, 1, 3, 12))
+    # Of files modified at the same time the smallest path wins.
+    _write_file(base, "landing/f3/A_raw_2024-01-03.csv", HEADER,
+                ["2024-01-02,AAA,A Co,1,2,0.5,3.00,100"], dt.datetime(2024, 1, 3, 12))
+    raw = RawTable(spark, f"{scratch}/raw")
+    ckpt = f"{scratch}/ckpt"
+    assert [r["close_price"] for r in ingest.ingest_landing_folder(spark, base, raw, ckpt).collect()] == [Decimal("1.5")]
     _write_file(base, "landing/f2/A_raw_2024-01-04.csv", HEADER,
                 ["2024-01-02,AAA,A Co,1,2,0.5,1.75,100", "2024-01-03,AAA,A Co,1,2,0.5,1.60,100"],
                 dt.datetime(2024, 1, 4, 12))
-    raw = RawTable(spark, f"{scratch}/raw")
-    ckpt = f"{scratch}/ckpt"
-    first = ingest.ingest_landing_folder(spark, base, raw, ckpt, max_files_per_trigger=1).collect()
+    first = ingest.ingest_landing_folder(spark, base, raw, ckpt).collect()
     assert {(r["trade_date"], r["close_price"]) for r in first} == {
         (dt.date(2024, 1, 2), Decimal("1.5")), (dt.date(2024, 1, 3), Decimal("1.6"))
     }
     # A restart with nothing new appends nothing.
-    again = ingest.ingest_landing_folder(spark, base, raw, ckpt, max_files_per_trigger=1).collect()
+    again = ingest.ingest_landing_folder(spark, base, raw, ckpt).collect()
     assert len(again) == 2
     # A file restored with a years-old modification time is still picked up;
     # its stored key keeps the first value, its new key is added.
     _write_file(base, "landing/f0/A_raw_2020-01-01.csv", HEADER,
                 ["2024-01-02,AAA,A Co,1,2,0.5,9.99,100", "2023-12-29,AAA,A Co,1,2,0.5,1.40,100"],
                 dt.datetime(2020, 1, 1, 12))
-    final = ingest.ingest_landing_folder(spark, base, raw, ckpt, max_files_per_trigger=1).collect()
+    final = ingest.ingest_landing_folder(spark, base, raw, ckpt).collect()
     got = {r["trade_date"]: r["close_price"] for r in final}
     assert got == {dt.date(2024, 1, 2): Decimal("1.5"), dt.date(2024, 1, 3): Decimal("1.6"),
                    dt.date(2023, 12, 29): Decimal("1.4")}

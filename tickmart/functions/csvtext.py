@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 # One field, preceded by its comma (a comma is prepended to the line): either
 # a quoted run with doubled quotes inside, or any run of non-commas.
-_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"'
+# The runs never give back what they took: a long field would need a deep stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"'
 
 
 def split_fields(line: Column) -> Column:

@@ -206,14 +206,23 @@ def check_mart_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Post-load checks of the raw table: rows, nulls, duplicate keys."""
-    return quality.raw_quality_report(tables.price_history(spark, root))
+    """Post-load checks of the raw table: rows, nulls, duplicate keys.
+
+    Also logs them, with the newest bars of one symbol and how many symbols
+    the coverage report lists; nothing fails.
+    """
+    return quality.verify_raw(tables.price_history(spark, root)).checks
 
 
-def mart_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The six mart checks and a verdict row."""
-    bars, daily, monthly = _marts(spark, root)
-    return quality.mart_quality_report(bars, daily, monthly)
+def mart_quality_report(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The six mart checks and a verdict row; logs the verdict.
+
+    With ``strict`` a failed check fails the job.
+    """
+    report = quality.mart_quality_report(*_marts(spark, root))
+    rows = report.collect()
+    quality.log_verdict(rows, strict=strict)
+    return spark.createDataFrame(rows, schema=report.schema)
 
 
 # -- vendor extraction ------------------------------------------------------------------
@@ -300,13 +309,8 @@ def first_write_wins(spark: SparkSession, root: str) -> DataFrame:
 def _new_bars(spark: SparkSession, root: str, checked: DataFrame | None = None) -> DataFrame:
     """New bars from landed lines, or from lines already parsed and staged."""
     if checked is None:
-        files, lines = _landing(spark, root)
-        verdicts = loading.with_file_verdict(
-            loading.typed_with_violations(files, lines), tables.is_small_scan(lines)
-        )
-    else:
-        verdicts = loading.with_file_verdict(checked)
-    accepted = verdicts.where("NOT file_bad").select(*loading.TYPED_COLUMNS)
+        checked = loading.typed_with_violations(*_landing(spark, root))
+    accepted = loading.without_bad_files(checked)
     return loading.new_bars(loading.first_write_wins(accepted), tables.price_history(spark, root))
 
 

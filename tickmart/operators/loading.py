@@ -24,9 +24,9 @@ from tickmart.functions.dates import parse_iso_date
 from tickmart.functions.numeric import PRICE
 from pyspark.sql.types import DecimalType
 
-from tickmart.sources import landing, tables
+from tickmart.sources import landing
 
-_WHOLE = DecimalType(38, 6)
+_WHOLE = DecimalType(38, 18)
 
 TYPED_COLUMNS = ["path", "line_no"] + schemas.BAR_COLUMNS
 
@@ -56,8 +56,13 @@ def parse_price(text: Column) -> Column:
 
 def parse_volume(text: Column) -> Column:
     """A number truncated toward zero (``100.9`` gives 100); NULL when empty,
-    not a number, or beyond ``bigint``."""
-    return text.try_cast(_WHOLE).try_cast("long")
+    not a number, or beyond ``bigint``.
+
+    Decimals are cut off as text, since a cast would round them; a number with
+    an exponent keeps 18 of them.
+    """
+    whole = F.regexp_replace(text, r"^(\s*[+-]?)(\d*)\.\d+\s*$", "$10$2")  # group 1, a zero, group 2
+    return whole.try_cast(_WHOLE).try_cast("long")
 
 
 def type_fields(parsed: DataFrame) -> DataFrame:
@@ -147,24 +152,15 @@ def reject_bad_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return file_status(files, lines).select("path", "accepted", "reason", "bad_rows")
 
 
-def with_file_verdict(checked: DataFrame, small: bool = False) -> DataFrame:
-    """Typed lines with ``file_bad``: whether any line of the same file breaks a rule.
+def without_bad_files(checked: DataFrame) -> DataFrame:
+    """Typed lines of the files in which no line breaks a rule.
 
-    By default the verdict is a grouped aggregate per file (partial
-    aggregation, so even a very large file is reduced inside each task)
-    joined back to the lines; the file side holds one row per file, so AQE
-    broadcasts it when small and splits a skewed file's partition when it
-    shuffles. For a ``small`` input, whose lines are already hashed on
-    ``path`` by the parse, a window over each file does the same in the same
-    pass, without reading the lines twice.
+    Only the paths of bad files are matched with the lines. They are few
+    beside the lines, so AQE can broadcast them; if not, both sides shuffle
+    on ``path`` and a large file's partition is split.
     """
-    if small:
-        from pyspark.sql import Window
-
-        bad = F.max(F.size("violations") > 0).over(Window.partitionBy("path"))
-        return checked.withColumn("file_bad", bad)
-    verdicts = checked.groupBy("path").agg(F.max(F.size("violations") > 0).alias("file_bad"))
-    return checked.join(verdicts, "path")
+    bad = checked.where(F.size("violations") > 0).select("path").distinct()
+    return checked.join(bad, "path", "left_anti").select(*TYPED_COLUMNS)
 
 
 def accepted_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -173,9 +169,7 @@ def accepted_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     A file is dropped when any of its rows breaks a rule. Files whose header
     lacks a name never reach this point.
     """
-    small = tables.is_small_scan(lines)
-    verdicts = with_file_verdict(typed_with_violations(files, lines), small)
-    return verdicts.where(~F.col("file_bad")).select(*TYPED_COLUMNS)
+    return without_bad_files(typed_with_violations(files, lines))
 
 
 def first_write_wins(rows: DataFrame, priority: tuple[str, ...] = ("path", "line_no")) -> DataFrame:

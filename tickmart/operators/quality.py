@@ -142,6 +142,7 @@ def verify_raw(bars: DataFrame, symbol: str = "^GMX", n: int = 3) -> RawVerifica
     )
     for row in result.checks.collect():
         log.info("raw check: %s", row.asDict())
+    log.info("coverage: %d symbols and companies", result.coverage.count())
     for row in result.latest.collect():
         log.info("latest %s bar: %s", symbol, row.asDict())
     return result

@@ -17,6 +17,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tickmart import schemas
@@ -36,8 +37,15 @@ def landing_inventory(
     spark: SparkSession, base: str, files: DataFrame | None, lines: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Earlier inventory plus the files found under ``base/landing``, newest wins."""
-    scanned_files, scanned_lines = landing.scan_landing_folder(spark, base)
-    if files is None or lines is None:
+    known = files is not None and lines is not None
+    try:
+        scanned_files, scanned_lines = landing.scan_landing_folder(spark, base)
+    except AnalysisException as error:
+        # Nothing was ever landed here: the earlier inventory is all there is.
+        if known and error.getCondition() == "PATH_NOT_FOUND":
+            return files, lines
+        raise
+    if not known:
         return scanned_files, scanned_lines
     replaced = scanned_files.select("path")
     old_files = files.select(*scanned_files.columns).join(replaced, "path", "left_anti")

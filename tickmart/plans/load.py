@@ -58,15 +58,13 @@ def stage_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     The per-file verdict and every later step of a load (winners, new bars,
     stats) read this staged table instead of parsing the lines again.
     """
-    checked = loading.typed_with_violations(files, lines).checkpoint(eager=True)
-    return loading.with_file_verdict(checked)
+    return loading.typed_with_violations(files, lines).checkpoint(eager=True)
 
 
 def plan_new_bars(files: DataFrame, staged: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(status, new)``: per-file verdicts and the bars a load would append."""
     status = loading.file_status(files, None, checked=staged)
-    accepted = staged.where(~F.col("file_bad")).select(*loading.TYPED_COLUMNS)
-    winners = loading.first_write_wins(accepted)
+    winners = loading.first_write_wins(loading.without_bad_files(staged))
     return status, loading.new_bars(winners, stored)
 
 
@@ -76,7 +74,11 @@ ID_BLOCK_LINES = 4096
 
 
 def number_new_bars(new: DataFrame, first_id: int, loaded_at: dt.datetime | str | None = None) -> DataFrame:
-    """Ids rising in (path, line_no) order from ``first_id``, and the load time."""
+    """Ids rising in (path, line_no) order from ``first_id``, and the load time.
+
+    Numbering reads its input twice, so the new bars are staged first.
+    """
+    new = new.checkpoint(eager=True)
     block = F.floor(F.col("line_no") / F.lit(ID_BLOCK_LINES))
     numbered = with_serial_id(new, "path", ["line_no"], start=first_id, block=block)
     return numbered.withColumn("ingested_at", _load_time(loaded_at))

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart import schemas
-from tickmart.sources import tables
 from tickmart.functions.csvtext import field_at, split_fields
 
 # File names the loader picks up: <anything>_raw_<anything>.csv
@@ -80,7 +79,7 @@ def read_landing_csv(files: DataFrame, lines: DataFrame) -> DataFrame:
     lines, and AQE broadcasts it when its runtime size is small, otherwise
     both sides shuffle on ``path``. Each line is then split once.
     """
-    joined = tables.spread(lines, "path").join(header_positions(files), "path")
+    joined = lines.join(header_positions(files), "path")
     split = joined.select(
         "path",
         "line_no",

@@ -38,29 +38,3 @@ def landing_files(spark: SparkSession, root: str) -> DataFrame:
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of the landed files, numbered from 1 after the header."""
     return read_table(spark, root, schemas.LANDING_LINES)
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer partitions than cores.
-
-    A Parquet file with one row group scans as one task, which leaves
-    CPU-heavy row work (parsing text) on a single core. A scan with fewer
-    partitions than cores is small by construction (each partition is at
-    most ``spark.sql.files.maxPartitionBytes``), so spreading it costs a
-    small shuffle; a large scan already has enough partitions and is
-    returned unchanged, so no shuffle is added at scale. Rows are hashed on
-    ``key`` into ``spark.sql.shuffle.partitions`` parts, the distribution a
-    later window or aggregate on ``key`` needs, so that one reuses it.
-    """
-    if not is_small_scan(df):
-        return df
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
-def is_small_scan(df: DataFrame) -> bool:
-    """Whether a scan has fewer partitions than the cluster has cores.
-
-    Each scan partition holds at most ``spark.sql.files.maxPartitionBytes``,
-    so such a scan is small by construction.
-    """
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

@@ -6,9 +6,9 @@ it stands, and only new keys are appended. There is deliberately no
 watermark: a late bar (dated before its symbol's newest stored bar) is a
 valid bar that a load must accept, and the raw table itself is the state.
 
-Files are taken oldest modification first; ``maxFileAge`` is set far out so a
-file restored with an old modification time is still picked up. Within a
-batch, the first row of a key in (modified_at, path, line_no) order wins;
+Each batch takes all files that wait, so their order decides and not how they
+were cut into batches; ``maxFileAge`` is set far out so a file restored with an
+old modification time is still picked up. Within a batch, the first row of a key in (modified_at, path, line_no) order wins;
 across batches the earlier batch has already stored it. The checkpoint
 records which files each batch consumed, so a stop and restart neither
 repeats nor loses a file; a batch re-run after a failure is idempotent
@@ -39,11 +39,10 @@ NO_AGE_LIMIT = "36500d"
 
 def load_batch(files: DataFrame, lines: DataFrame, raw: RawTable, loaded_at=None) -> DataFrame:
     """Load one micro-batch of files; returns the per-file load stats."""
+    files = files.checkpoint(eager=True)
     staged = load.stage_lines(files, lines)
     status = loading.file_status(files, None, checked=staged).checkpoint(eager=True)
-    rows = staged.where(~F.col("file_bad")).select(*loading.TYPED_COLUMNS).join(
-        files.select("path", "modified_at"), "path"
-    )
+    rows = loading.without_bad_files(staged).join(files.select("path", "modified_at"), "path")
     winners = loading.first_write_wins(rows, STREAM_PRIORITY).drop("modified_at")
     new = loading.new_bars(winners, raw.read())
     first_id = raw.max_id() + 1
@@ -57,15 +56,12 @@ def start_ingest(
     landing_base: str,
     raw: RawTable,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     loaded_at: dt.datetime | str | None = None,
 ):
     """Start the file-stream ingest; returns the ``StreamingQuery``."""
     landing_base = landing_base.rstrip("/")
     reader = spark.readStream.option("maxFileAge", NO_AGE_LIMIT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     texts = landing.landing_texts(reader, f"{landing_base}/landing")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +87,6 @@ def ingest_landing_folder(
     landing_base: str,
     raw: RawTable,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
     warehouse: Warehouse | None = None,
     loaded_at: dt.datetime | str | None = None,
 ) -> DataFrame:
@@ -99,7 +94,7 @@ def ingest_landing_folder(
 
     Returns the rows appended by this and earlier runs of the stream.
     """
-    query = start_ingest(spark, landing_base, raw, checkpoint, max_files_per_trigger, True, loaded_at)
+    query = start_ingest(spark, landing_base, raw, checkpoint, True, loaded_at)
     query.awaitTermination()
     if warehouse is not None:
         try:
