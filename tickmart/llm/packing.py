@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from tickmart.llm.staging import staged
 
 END = b"\0\0\0\0"  # id 0 closes each document
-CACHED_WORDS = 300_000
-ROWS_AT_ONCE = 512
+CACHED_WORDS = 600_000
+ROWS_AT_ONCE = 2048
 
 # Letters with plain punctuation behind them: the tokenizer lower-cases the
 # letters and cuts between the two parts, so both parts can be looked up alone.
@@ -60,7 +61,7 @@ class WordIds:
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, encoded, strict=True))
+            self.parts.update((p, array("I", e.ids).tobytes()) for p, e in zip(some, encoded, strict=True))
         known.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in missing.items())
         found = [known[w] for w in words]
         if len(known) > CACHED_WORDS:
@@ -89,11 +90,17 @@ def document_ids(texts: pa.Array, path: str) -> Iterator[bytes]:
     """Each text's ids with the closing id, as little-endian 32-bit bytes."""
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    ids = word_ids(path)(coded.dictionary.to_pylist())
-    places = coded.indices.to_pylist()
-    ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)).tolist()
-    for start, end in zip([0, *ends], ends, strict=False):
-        yield b"".join([ids[i] for i in places[start:end]]) + END
+    ids = word_ids(path)(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+    size = np.fromiter(map(len, ids), "i8", len(ids)) // 4
+    start = np.cumsum(size) - size
+    known = np.frombuffer(b"".join(ids), "<u4")
+    places = coded.indices.to_numpy()
+    each = size[places]  # ids of each word in turn
+    ends = np.cumsum(each)
+    every = known[np.repeat(start[places] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+    last = np.append(0, ends)[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))] * 4
+    for begin, end in zip([0, *last.tolist()], last.tolist(), strict=False):
+        yield every[begin:end] + END
 
 
 PIECES = "doc_id {id}, piece int, start long, length int, ids_crc32 long, task int, place long"
