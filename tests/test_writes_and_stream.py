@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tickmart.operators import loading, metrics
+from tickmart.session import qualified
 from tickmart.plans import extract, load, transform
-from tickmart.sources import landing, tables, vendor
+from tickmart.sources import csvfiles, landing, tables, vendor
 from tickmart.sources.warehouse import RawTable, Warehouse
 from tickmart.streaming import ingest
 
@@ -254,3 +255,60 @@ def test_load_jobs_match_reference_sql(spark, scale):
         got = job(spark, root)
         assert got.where("ingested_at IS NULL").count() == 0
         assert_same_rows(got.drop("ingested_at").collect(), con.execute(sql).fetchall())
+
+
+def test_merged_marts_equal_a_full_refresh(spark, scratch):
+    from conftest import assert_same_rows
+
+    # Two made-up symbols; new bars fill a gap, extend one symbol and start another.
+    closes = [str(10 + i * 7 % 13) for i in range(80)]
+    old = _bars(spark, closes)
+    late = F.col("trade_date").isin(dt.date(2024, 2, 20), dt.date(2024, 3, 19), dt.date(2024, 3, 20))
+    other = _bars(spark, closes[:5]).withColumn("symbol", F.lit("BBB"))
+    third = _bars(spark, closes[:9]).withColumn("symbol", F.lit("CCC"))
+    stored, new = old.where(~late).unionByName(third), old.where(late).unionByName(other)
+    bars = stored.unionByName(new)
+    merged, full = Warehouse(spark, f"{scratch}/merged"), Warehouse(spark, f"{scratch}/full")
+    transform.refresh_daily_mart(stored, merged)
+    transform.refresh_monthly_mart(merged)
+    days = transform.merge_into_daily_mart(bars, new, merged)
+    months = transform.merge_into_monthly_mart(bars, new, merged)
+    assert days.count() == 30 + 5  # AAA from 20 February on, BBB
+    assert months.count() == 2 + 1
+    transform.refresh_daily_mart(bars, full)
+    transform.refresh_monthly_mart(full)
+    for name in (transform.DAILY, transform.MONTHLY):
+        got, expected = (w.read(name).drop("id", "transformed_at") for w in (merged, full))
+        assert got.columns == expected.columns
+        assert_same_rows(got.collect(), expected.collect(), {11: 1e-6} if name == transform.DAILY else None)
+        assert merged.read(name).select("id").distinct().count() == expected.count()
+
+
+def test_extract_reports_every_tracked_ticker(spark, scratch):
+    # A made-up download with the vendor's own column names.
+    day = dt.datetime(2026, 1, 8)
+    feed = spark.createDataFrame(
+        [(day, "A", 1.0, 1.0, 1.0, 1.0, 1.0, 5), (day, "X", 1.0, 1.0, 1.0, 1.0, 1.0, 5)],
+        "Date timestamp_ntz, Ticker string, Open double, High double, Low double, Close double, `Adj Close` double, Volume bigint",
+    )
+    listed = spark.createDataFrame([("A", "A Co"), ("B", "B Co")], "ticker string, company string")
+    out = extract.extract_to_landing(feed, listed, f"{scratch}/out", report_path=f"{scratch}/report")
+    assert out.rows.count() == 1
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/report").collect())) == [
+        ("A", 1, day.date(), day.date(), True), ("B", 0, None, None, False)]
+    assert [tuple(r) for r in out.missing.collect()] == [("B", "B Co")]
+
+
+def test_files_go_to_the_default_file_system(spark, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    rows = spark.createDataFrame([], "path string, date date, ticker string, line string")
+    try:
+        conf.set("fs.defaultFS", "hdfs://localhost:9")  # never connected to
+        assert qualified(spark, "/data/landing") == "hdfs://localhost:9/data/landing"
+        assert qualified(spark, f"file://{scratch}") == f"file:{scratch}"
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert qualified(spark, scratch) == f"file:{scratch}"
+    with pytest.raises(ValueError, match="scheme webhdfs"):
+        csvfiles.write_files(rows, "webhdfs://localhost:9/data")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart import schemas
 from tickmart.operators import (
     diagnostics,
-    incremental,
     loading,
     metrics,
     quality,
@@ -353,7 +352,7 @@ def snapshot_price_drift(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.snapshot_price_drift(rows, winners, tables.price_history(spark, root))
 
 
-def _combined(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def bars_after_load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The raw table as a load would leave it, and the bars the load adds.
 
     The new bars are staged once in the reliable checkpoint folder (they are
@@ -368,23 +367,11 @@ def _combined(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def mid_month_renames(spark: SparkSession, root: str) -> DataFrame:
     """Symbol-months that would carry two company names after a load."""
-    combined, _ = _combined(spark, root)
+    combined, _ = bars_after_load(spark, root)
     return diagnostics.mid_month_renames(combined)
 
 
 def return_blockers(spark: SparkSession, root: str) -> DataFrame:
     """Bars that would fail the daily refresh after a load."""
-    combined, _ = _combined(spark, root)
+    combined, _ = bars_after_load(spark, root)
     return diagnostics.return_blockers(combined)
-
-
-def refresh_daily_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Daily-mart rows that a load's new bars change."""
-    combined, new = _combined(spark, root)
-    return incremental.changed_daily_rows(combined, new)
-
-
-def refresh_monthly_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly-mart rows of symbol-months that receive new bars."""
-    combined, new = _combined(spark, root)
-    return incremental.changed_monthly_rows(combined, new)

@@ -3,7 +3,8 @@
 One lazy plan for every symbol: window the feed to the trailing years,
 keep tracked tickers, adjust and round the prices, attach the company, then
 write one file per ticker for the run date. A rerun for the same run date
-rewrites that date's files only; earlier run dates stay.
+rewrites that date's files only; earlier run dates stay. What was fetched for
+each tracked ticker is kept as a table of its own.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ ROW_COLUMNS = ["path", "date", "ticker", "company", "open", "high", "low", "clos
 class ExtractResult:
     rows: DataFrame
     files: DataFrame
+    report: DataFrame
     missing: DataFrame
 
 
@@ -48,11 +50,22 @@ def extract_to_landing(
     dest: str,
     run_date: str | dt.date = vendor.DEFAULT_AS_OF,
     years: int = vendor.HISTORY_YEARS,
+    report_path: str | None = None,
 ) -> ExtractResult:
-    """Land the run date's files and report what was written and what is missing."""
+    """Land the run date's files and report what was written and what is missing.
+
+    The report (bars and date span of each tracked ticker, and whether it had
+    any) is written to ``report_path``, which must not exist yet, or to a fresh
+    folder of the checkpoint folder.
+    """
+    spark = feed.sparkSession
+    feed = vendor.normalize_columns(feed)
     rows = vendor.extract_rows(feed, listings, run_date, years)
     files = write_landing_csv(rows, dest)
-    missing = vendor.missing_symbols(feed, listings, run_date, years)
+    report_path = report_path or new_work_dir(spark, "extract-report")
+    vendor.extraction_summary(feed, listings, run_date, years).write.parquet(report_path)
+    report = spark.read.parquet(report_path)
+    missing = listings.select("ticker", "company").join(report.where("NOT fetched"), "ticker", "left_semi")
     totals = files.agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("data_lines").alias("rows"),
@@ -60,10 +73,10 @@ def extract_to_landing(
         F.max("last_date").alias("last"),
     ).collect()[0]
     log.info(
-        "extract %s: %s files, %s rows, %s to %s",
-        run_date, totals["files"], totals["rows"], totals["first"], totals["last"],
+        "extract %s: %s files, %s rows, %s to %s; by ticker: %s",
+        run_date, totals["files"], totals["rows"], totals["first"], totals["last"], report_path,
     )
-    return ExtractResult(rows=rows.select(*ROW_COLUMNS), files=files, missing=missing)
+    return ExtractResult(rows=rows.select(*ROW_COLUMNS), files=files, report=report, missing=missing)
 
 
 # -- jobs over a data folder ----------------------------------------------------------

@@ -7,7 +7,6 @@ which jobs cut lineage and write their working tables.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -111,6 +110,12 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def makedirs(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as Spark finds it.
+
+    A path without one lies on the cluster's default file system, which file
+    APIs outside Spark would take for the local disk.
+    """
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return found.getFileSystem(conf).makeQualified(found).toString()

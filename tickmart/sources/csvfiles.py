@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.csvtext import cents_text, integer_text, quote_minimal
-from tickmart.session import is_local_path, local_path
+from tickmart.session import is_local_path, local_path, qualified
 
 LANDING_HEADER = "date,ticker,company,open,high,low,close,volume"
 
+# Schemes that the file writer knows.
+WRITABLE = ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+
 SUMMARY_SCHEMA = (
     "path string, ticker string, data_lines bigint, header string, first_line string, "
     "first_date date, last_date date"
@@ -81,8 +84,13 @@ def write_files(rows: DataFrame, dest: str, header: str = LANDING_HEADER) -> Dat
 
     ``rows`` needs ``path``, ``date``, ``ticker`` and ``line``. Lines are
     written in date order; repeated rows give repeated lines. The returned
-    DataFrame performs the writes when evaluated.
+    DataFrame performs the writes when evaluated. ``dest`` without a scheme is
+    a folder of the default file system.
     """
+    dest = qualified(rows.sparkSession, dest)
+    scheme = dest.split(":")[0]
+    if scheme not in WRITABLE:
+        raise ValueError(f"landing files can't be written to {dest}: scheme {scheme} is none of {', '.join(WRITABLE)}")
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["date", "line"], kind="stable")

@@ -169,7 +169,7 @@ def extraction_summary(
 ) -> DataFrame:
     """Per tracked ticker: bars fetched in the window, their span, and success."""
     stats = (
-        with_calendar_day(tracked(in_window(feed, as_of, years), listings))
+        with_calendar_day(in_window(feed, as_of, years))
         .groupBy("ticker")
         .agg(
             F.count(F.lit(1)).alias("rows"),
