@@ -11,8 +11,12 @@ from tickmart.sources import tables
 
 
 def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan as it ran, with what adaptive execution changed."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    plan = execution.executedPlan().toString()
+    assert "isFinalPlan=false" not in plan
+    return plan.split("== Initial Plan ==")[0]
 
 
 def test_daily_metrics_shuffle_the_bars_once(spark, small):
