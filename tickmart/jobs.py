@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmart import schemas
 from tickmart.operators import (
     diagnostics,
+    history,
     loading,
     metrics,
     quality,
     reports,
+    restated,
     signals,
 )
-from tickmart.session import ensure_checkpoint_dir
+from tickmart.session import ensure_checkpoint_dir, new_work_dir
 from tickmart.sources import landing, tables, vendor
 
 # -- raw table: metrics -------------------------------------------------------
@@ -375,3 +377,60 @@ def return_blockers(spark: SparkSession, root: str) -> DataFrame:
     """Bars that would fail the daily refresh after a load."""
     combined, _ = bars_after_load(spark, root)
     return diagnostics.return_blockers(combined)
+
+
+# -- history: names, gaps, restated prices ------------------------------------------
+
+
+def _accepted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of accepted files, staged once for jobs that read them repeatedly."""
+    ensure_checkpoint_dir(spark)
+    return loading.accepted_rows(*_landing(spark, root)).checkpoint(eager=True)
+
+
+def company_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """The company names each symbol has carried, and when."""
+    rows = loading.accepted_rows(*_landing(spark, root))
+    return history.company_name_history(rows, tables.landing_files(spark, root), tables.price_history(spark, root))
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked ticker: last good run, runs missed since, and newest bar."""
+    files, lines = _landing(spark, root)
+    checked = _staged_lines(spark, files, lines)
+    return history.feed_freshness(
+        tables.listings(spark, root),
+        files,
+        loading.file_status(files, lines, checked=checked),
+        loading.without_bad_files(checked),
+        tables.price_history(spark, root),
+    )
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days that only the store or only the vendor has, as runs."""
+    rows = loading.accepted_rows(*_landing(spark, root))
+    return history.history_gaps(tables.vendor_bars(spark, root), tables.listings(spark, root), rows, tables.price_history(spark, root))
+
+
+def restate_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write all bars, after a load, at the vendor's newest price adjustment.
+
+    They form a table of their own at ``path``; the raw table stays as it is.
+    """
+    path = path or new_work_dir(spark, "restated-bars")
+    rows = _accepted_rows(spark, root)
+    stored = tables.price_history(spark, root)
+    combined = loading.combined_bars(stored, loading.new_bars(loading.first_write_wins(rows), stored))
+    restated.restate_history(combined, rows, tables.landing_files(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def market_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's newest close, its changes and 52-week range, on restated bars."""
+    return restated.market_snapshot(restate_history(spark, root))
+
+
+def symbol_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, largest fall, beta and correlation of each symbol, on restated bars."""
+    return restated.symbol_risk_report(restate_history(spark, root))
