@@ -312,3 +312,35 @@ def test_files_go_to_the_default_file_system(spark, scratch):
     assert qualified(spark, scratch) == f"file:{scratch}"
     with pytest.raises(ValueError, match="scheme webhdfs"):
         csvfiles.write_files(rows, "webhdfs://localhost:9/data")
+
+
+def test_mart_update_after_a_load(spark, scratch):
+    # Made-up bars: the company is renamed on the month's last day; the run before broke off after its load.
+    from tickmart.plans import update
+
+    stored = _bars(spark, [str(10 + i % 7) for i in range(30)]).withColumns(
+        {"id": F.dayofmonth("trade_date").cast("long"), "ingested_at": F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")}
+    )
+    raw = RawTable(spark, f"{scratch}/raw")
+    raw.append(stored)
+    days = [r["trade_date"] for r in stored.orderBy("trade_date").collect()]
+    next_day = days[-1] + dt.timedelta(days=1)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    transform.refresh_daily_mart(raw.read(), wh)
+    transform.refresh_monthly_mart(wh)
+    months = wh.read(transform.MONTHLY).drop("id", "transformed_at").collect()
+    lost = stored.where(F.col("trade_date") == days[-1]).withColumns(
+        {"id": F.lit(900).cast("long"), "trade_date": F.lit(next_day), "company_name": F.lit("Renamed")}
+    )
+    raw.append(lost)
+    files = spark.createDataFrame([], "path string, run_date date, modified_at timestamp_ntz, size_bytes long, header string")
+    lines = spark.createDataFrame([], "path string, line_no int, line string")
+    done = update.update_marts_after_load(files, lines, raw, wh)
+    symbol = lost.first()["symbol"]
+    assert [tuple(r) for r in done.effect.collect()] == [(symbol, 1, 0, 0, 0, 1)]
+    assert [r["names"] for r in done.refused.collect()] == [sorted([stored.first()["company_name"], "Renamed"])]
+    assert wh.read(transform.DAILY).count() == 31
+    assert sorted(wh.read(transform.MONTHLY).drop("id", "transformed_at").collect()) == sorted(months)
+    version = wh.current_path(transform.DAILY)
+    assert update.update_marts_after_load(files, lines, raw, wh).effect.count() == 0
+    assert wh.current_path(transform.DAILY) == version
