@@ -81,8 +81,8 @@ def recurring_lines(lines: DataFrame, constant: float) -> DataFrame:
     """``doc, line`` of lines whose template also occurs in an earlier document."""
     same = _shared(lines, "whole")
     exact = lines.join(same, "whole").where("doc != first").select("doc", "line")
-    # Lines with no equal elsewhere may still differ from others in variable fields alone.
-    other = lines.where(F.size("fields") > 0).join(same, "whole", "left_anti")
+    # The rest may still differ from others in variable fields alone; the first document stands for all with an equal line.
+    other = lines.where(F.size("fields") > 0).join(same, "whole", "left").where("first is null or doc = first").drop("first")
     other = staged(other.join(_shared(other, "leaf").drop("first"), "leaf", "left_semi"))
     fields = other.select("doc", "line", "leaf", F.posexplode("fields").alias("place", "field"))
     known = fields.join(_shared(fields, "leaf", "place", "field").drop("first"), ["leaf", "place", "field"])
