@@ -3,15 +3,18 @@
 Lines are parsed by a tree of fixed depth, as log parsers do: the first level
 is the number of tokens, the next ones are the leading tokens. A token with a
 digit is a variable field and matches any other. Below a leaf the remaining
-tokens form up to ``FIELDS`` fields of neighbouring tokens. A field that other
-documents have in the same place is a constant of the template; all other
-fields are variable. A template is given by its leaf and its constants.
+tokens form up to ``FIELDS`` fields of neighbouring tokens. Two lines of a leaf
+have one template if most of their fields are equal, whichever these are. Lines
+are found by a key for each choice of fields that suffices, so no two lines are
+ever compared with each other.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import pyarrow as pa
 import xxhash
@@ -77,26 +80,29 @@ def _shared(lines: DataFrame, *keys: str) -> DataFrame:
     return staged(seen.where("first != last").drop("last"))
 
 
-def recurring_lines(lines: DataFrame, constant: float) -> DataFrame:
-    """``doc, line`` of lines whose template also occurs in an earlier document."""
+def _choices(equal: float) -> Column:
+    """For each number of fields from 1, all sets of places that hold the share ``equal`` of them."""
+    sets = [combinations(range(size), max(1, math.ceil(size * equal - 1e-9))) for size in range(1, FIELDS + 1)]
+    return F.array(*[F.array(*[F.array(*map(F.lit, places)) for places in some]) for some in sets])
+
+
+def recurring_lines(lines: DataFrame, equal: float) -> DataFrame:
+    """``doc, line`` of lines that an earlier document has too, be it with other variable fields."""
     same = _shared(lines, "whole")
     exact = lines.join(same, "whole").where("doc != first").select("doc", "line")
-    # The rest may still differ from others in variable fields alone; the first document stands for all with an equal line.
-    other = lines.where(F.size("fields") > 0).join(same, "whole", "left").where("first is null or doc = first").drop("first")
-    other = staged(other.join(_shared(other, "leaf").drop("first"), "leaf", "left_semi"))
-    fields = other.select("doc", "line", "leaf", F.posexplode("fields").alias("place", "field"))
-    known = fields.join(_shared(fields, "leaf", "place", "field").drop("first"), ["leaf", "place", "field"])
-    constants = known.groupBy("doc", "line", "leaf").agg(
-        F.count("*").alias("constants"), F.sort_array(F.collect_list(F.struct("place", "field"))).alias("template")
-    )
-    size = other.select("doc", "line", F.size("fields").alias("size"))
-    alike = staged(
-        constants.join(size, ["doc", "line"])
-        .where(F.col("constants") >= F.col("size") * constant)
-        .select("doc", "line", F.xxhash64("leaf", "template").alias("template"))
+    leaves = lines.where(F.size("fields") > 0).groupBy("leaf").agg(
+        *[f(c).alias(f"{f.__name__}_{c}") for c in ("doc", "whole") for f in (F.min, F.max)]
     )
-    general = alike.join(_shared(alike, "template"), "template").where("doc != first").select("doc", "line")
-    return exact.union(general)
+    leaves = staged(leaves.where("min_doc != max_doc and min_whole != max_whole").select("leaf"))
+    near = staged(lines.join(leaves, "leaf", "left_semi"))
+    # Equal lines are compared once, for the first document that has them.
+    kinds = near.groupBy("leaf", "whole", "fields").agg(F.min("doc").alias("doc"))
+    places = F.explode(F.element_at(_choices(equal), F.size("fields")))
+    keys = kinds.select("leaf", "whole", "fields", "doc", places.alias("places"))
+    chosen = F.transform("places", lambda place: F.get("fields", place))
+    keys = staged(keys.select("whole", "doc", F.xxhash64("leaf", "places", chosen).alias("key")))
+    later = keys.join(_shared(keys, "key"), "key").where("doc != first").select("whole", "doc").distinct()
+    return exact.union(near.join(later, ["whole", "doc"]).select("doc", "line"))
 
 
 def _without(text: Column, dropped: Column) -> Column:
@@ -104,14 +110,13 @@ def _without(text: Column, dropped: Column) -> Column:
     return F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, constant: float = 0.75, spare_copies: bool = False) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, equal: float = 0.75, spare_copies: bool = False) -> DataFrame:
     """Drop lines whose template recurs across documents; the first document keeps them.
 
     Documents come in the order of ``doc_id``, nulls first. Lines of fewer
     than ``min_tokens`` tokens stay, as do lines that only one document has,
     however often. Lines that aren't equal count as one template if at least
-    the share ``constant`` of the fields behind the leading tokens is constant
-    and equal. With ``spare_copies`` a document that would lose all its text is
+    the share ``equal`` of the fields behind the leading tokens is equal. With ``spare_copies`` a document that would lose all its text is
     left whole: it is a copy of others, not a carrier of boilerplate. Rows equal in ``doc_id`` and text are one document. A null text
     stays null; an empty table gives no rows.
 
@@ -121,7 +126,7 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, constant: float =
     text = F.col("text").cast("string")
     rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"), F.struct("*").alias("row"))
     lines = staged(parsed_lines(rows, min_tokens))
-    drop = recurring_lines(lines, constant).groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    drop = recurring_lines(lines, equal).groupBy("doc").agg(F.collect_set("line").alias("lines"))
     joined = rows.drop("text").alias("r").join(staged(drop).alias("d"), F.col("r.doc").eqNullSafe(F.col("d.doc")), "left")
     text = F.col("row")["text"].cast("string")
     left = joined.select("row", text.alias("text"), "lines", _without(text, F.col("lines")).alias("left"))
