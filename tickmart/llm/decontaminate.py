@@ -1,22 +1,21 @@
 """Find documents that contain test items of a benchmark, also edited ones.
 
-Word n-grams that a document shares with an item are its seeds. Only rare ones
-count: of any few neighbouring n-grams of an item, the one with the fewest
-occurrences in the corpus. This keeps a seed in every stretch of an item, so
-an item that leaked into very many documents is still found. A seed says where
-in the document the item would lie; the words there are aligned with the item
-by Smith and Waterman's algorithm, which sees through edits.
+All word n-grams that a document shares with an item are its seeds. A seed says
+where in the document the item would lie; seeds that agree on the place are one
+region. If a region has enough of the item's words, in any order, it is aligned
+with the item by Smith and Waterman's algorithm, which sees through edits.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -104,14 +103,13 @@ def align(item: list[str], words: list[str]) -> tuple[float, int, int]:
     return best[0] / max(1, len(item)), best[1], best[2]
 
 
-def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, neighbours: int = 4, threshold: float = 0.6) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, threshold: float = 0.6) -> DataFrame:
     """Documents that hold a benchmark item, or most of one.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored. Words are split at white space and
     A-Z are lower-cased. Texts shorter than ``size`` words are one seed; texts
-    that are null or have no words match nothing. Of any ``neighbours``
-    successive n-grams of an item the rarest is a seed (all that tie). Pairs
+    that are null or have no words match nothing. Pairs that share an n-gram
     count from an alignment score of ``threshold``, as a share of the item.
     Rows equal in id and text are one document or item. Empty tables give no
     rows.
@@ -123,22 +121,15 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, neighbours: i
         t.select(F.struct(F.col(c).alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text")).alias("key"), F.col("text").cast("string").alias("text"))
         for t, c in ((docs, "doc_id"), (items, "item_id"))
     )
-    items = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).dropDuplicates(["key"])
+    words = F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")).alias("words")
+    items = staged(items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).dropDuplicates(["key"]))
     own = staged(grams(items, size))
     hits = staged(grams(docs, size, gram_filter(own)))
-    often = hits.groupBy("gram").count()
-    around = Window.partitionBy("key").orderBy("place")
-    counted = own.join(often, "gram", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    lows = counted.withColumn("low", F.min("count").over(around.rowsBetween(1 - neighbours, 0)))
-    # An n-gram is the rarest of some run of neighbours if it is the lowest of a run that it is in.
-    rare = lows.withColumn("low", F.max("low").over(around.rowsBetween(0, neighbours - 1))).where("count <= low")
-    words = F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+"))
-    seeds = staged(rare.select(F.col("key").alias("item"), F.col("place").alias("at"), "gram").join(
-        items.select(F.col("key").alias("item"), F.col("text").alias("item_text"), words.alias("words")), "item"))
-    found = hits.join(seeds.drop("item_text"), "gram").select("key", "item", "words", (F.col("place") - F.col("at")).alias("start"))
+    seeds = own.join(items.select("key", words), "key").select(F.col("key").alias("item"), "words", F.col("place").alias("at"), "gram")
+    found = hits.join(staged(seeds), "gram").select("key", "item", "words", (F.col("place") - F.col("at")).alias("start"))
     band = F.floor(F.col("start") / F.col("words"))
     places = found.groupBy("key", "item", "words", band.alias("band")).agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    texts = seeds.select("item", "item_text").distinct()
+    texts = items.select(F.col("key").alias("item"), F.col("text").alias("item_text"))
     regions = places.join(texts, "item").groupBy("key").agg(F.collect_list(F.struct("item", "item_text", "words", "low", "high")).alias("regions"))
     joined = docs.alias("d").join(staged(regions).alias("r"), F.col("d.key").eqNullSafe(F.col("r.key"))).select("d.key", "text", "regions")
 
@@ -151,7 +142,10 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, neighbours: i
                     slack = region["words"] // 2 + size
                     low = max(0, region["low"] - slack)
                     near = text[low : region["high"] + region["words"] + slack]
-                    share, first, end = align(region["item_text"].encode().lower().split(), near)
+                    item = region["item_text"].encode().lower().split()
+                    if (Counter(item) & Counter(near)).total() / len(item) < threshold:
+                        continue  # no alignment has more equal words
+                    share, first, end = align(item, near)
                     name = (region["item"]["id"], region["item"]["text"])
                     if share >= threshold:
                         best[name] = max(best.get(name, (0,)), (share, low + first, low + end - 1))
