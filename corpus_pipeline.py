@@ -7,7 +7,7 @@ and read again, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm import decontaminate, language, lines, packing, queries, simhash
@@ -15,10 +15,20 @@ from tickmart.llm.staging import read, staged
 from tickmart.session import new_work_dir
 
 
-def _only(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """Documents whose id is in ``kept_ids``, a null id included."""
-    kept = kept_ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _key() -> Column:
+    """Names a document also if its id is null or repeated; null ids come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("text"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Keys, as ``doc_id``, and texts."""
+    return docs.select(_key().alias("doc_id"), "text")
+
+
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Documents whose key is (``left_semi``) or isn't (``left_anti``) a ``doc_id`` of ``keys``."""
+    found = keys.select(F.col("doc_id").alias("found_key")).distinct()
+    return docs.join(found, _key().eqNullSafe(F.col("found_key")), how)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,17 +43,15 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    groups = staged(simhash.near_duplicates(docs, width=3, distance=3).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    ids = groups.groupBy("doc_id").count()
-    repeated = _only(docs, ids.where("count > 1")).dropDuplicates(["doc_id"])
-    return _only(docs, ids.where("count = 1")).union(repeated)
+    groups = simhash.near_duplicates(_keyed(docs), width=3, distance=3).where("doc_id = component_id")
+    keys = staged(groups.groupBy("doc_id").count())
+    repeated = _matching(docs, keys.where("count > 1"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return _matching(docs, keys.where("count = 1"), "left_semi").union(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.contaminated(docs, read(spark, sf_dir, "benchmark"))
-    ids = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    return _matching(docs, decontaminate.contaminated(_keyed(docs), read(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

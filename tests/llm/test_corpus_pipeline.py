@@ -67,3 +67,16 @@ def test_all_tokens_of_kept_documents_are_packed(stages):
     want = {r["doc_id"]: len(known.encode(r["text"], add_special_tokens=False).ids) + 1 for r in kept}
     got = stages["best-fit packing"].groupBy("doc_id").sum("length").collect()
     assert {r[0]: r[1] for r in got} == want
+
+
+def test_null_and_repeated_ids_name_no_other_document(spark, tmp_path):
+    item = prose(1000, 40)
+    rows = [(None, prose(70, 90)), (None, prose(71, 90)), (None, prose(71, 90)), (1, prose(72, 90)), (1, prose(73, 90)), (None, item), (1, item + " ka"), (2, prose(70, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    clean = [(1, prose(72, 90)), (1, prose(73, 90)), (2, prose(70, 90)), (None, prose(71, 90))]
+    assert {tuple(r) for r in once.collect()} - {(None, item), (1, item + " ka")} == set(clean)
+    assert once.where("doc_id is null").count() <= 2
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if item not in r["text"])
