@@ -37,8 +37,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that recur across documents; whole copies are left to the next stage."""
-    return lines.drop_recurring_lines(docs, spare_copies=True).select(*docs.columns)
+    """Drop lines that recur across documents, and documents of nothing else; whole copies are left to the next stage."""
+    return lines.drop_recurring_lines(docs, spare_copies=True).where(F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

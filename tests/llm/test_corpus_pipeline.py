@@ -80,3 +80,11 @@ def test_null_and_repeated_ids_name_no_other_document(spark, tmp_path):
     assert once.where("doc_id is null").count() <= 2
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if item not in r["text"])
+
+
+def test_only_whole_copies_keep_recurring_lines(spark):
+    one, two, three, four = (prose(80 + i, 20 + i) for i in range(4))
+    texts = [f"{one}\n{two}", f"{two}\n{three}\n{four}", f"{two}\n{three}\n{four}", f"{one}\n{three}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_recurring_lines(spark, docs, "").collect()}
+    assert got == {0: texts[0], 1: f"{three}\n{four}", 2: f"{three}\n{four}"}

@@ -105,6 +105,12 @@ def recurring_lines(lines: DataFrame, equal: float) -> DataFrame:
     return exact.union(near.join(later, ["whole", "doc"]).select("doc", "line"))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """``doc, first`` of documents whose whole text an earlier document ``first`` has."""
+    texts = docs.select("doc", F.col("doc")["text"].alias("hash"))
+    return staged(texts.join(_shared(texts, "hash"), "hash").where("doc != first").select("doc", "first").distinct())
+
+
 def _without(text: Column, dropped: Column) -> Column:
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(dropped, i))
     return F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
@@ -116,9 +122,11 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, equal: float = 0.
     Documents come in the order of ``doc_id``, nulls first. Lines of fewer
     than ``min_tokens`` tokens stay, as do lines that only one document has,
     however often. Lines that aren't equal count as one template if at least
-    the share ``equal`` of the fields behind the leading tokens is equal. With ``spare_copies`` a document that would lose all its text is
-    left whole: it is a copy of others, not a carrier of boilerplate. Rows equal in ``doc_id`` and text are one document. A null text
-    stays null; an empty table gives no rows.
+    the share ``equal`` of the fields behind the leading tokens is equal. With
+    ``spare_copies`` a document whose whole text an earlier one has loses the
+    same lines as that one, so that both stay equal. Rows equal in ``doc_id``
+    and text are one document. A null text stays null; an empty table gives no
+    rows.
 
     Returns all rows and columns of ``docs`` with ``text`` (and ``n_chars``, if
     there) brought up to date, and ``dropped_lines`` (replaced if there).
@@ -126,12 +134,16 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, equal: float = 0.
     text = F.col("text").cast("string")
     rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"), F.struct("*").alias("row"))
     lines = staged(parsed_lines(rows, min_tokens))
+    if spare_copies:
+        copies = _copies(rows)
+        lines = staged(lines.join(copies, "doc", "left_anti"))
     drop = recurring_lines(lines, equal).groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    if spare_copies:
+        drop = staged(drop)
+        drop = drop.union(copies.join(drop.withColumnRenamed("doc", "first"), "first").select("doc", "lines"))
     joined = rows.drop("text").alias("r").join(staged(drop).alias("d"), F.col("r.doc").eqNullSafe(F.col("d.doc")), "left")
     text = F.col("row")["text"].cast("string")
-    left = joined.select("row", text.alias("text"), "lines", _without(text, F.col("lines")).alias("left"))
-    spared = F.lit(spare_copies) & ~F.col("left").rlike(r"\S")
-    left = left.select("row", F.when(spared, F.col("text")).otherwise(F.col("left")).alias("left"), F.when(spared | F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n"))
+    left = joined.select("row", _without(text, F.col("lines")).alias("left"), F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n"))
     changed = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
     return left.select(
         *[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns if c != "dropped_lines"],
