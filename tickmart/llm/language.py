@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tickmart.llm.staging import staged
+
 # One, two and three bytes: each has its own part of the presence vector.
 PARTS = (256, 4096, 12288)
 SIZE = sum(PARTS)
@@ -53,7 +55,7 @@ def fit(texts: list[str], labels: list[str], landmarks: int = 256, ridge: float
     """Kernel ridge regression on the Nyström features of ``texts``."""
     languages = sorted(set(labels))
     known = presence(texts)
-    chosen = known[np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int)]
+    chosen = known[np.linspace(0, len(texts) - 1, min(max(landmarks, 2 * len(languages)), len(texts))).astype(int)]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype("f8"))
     values, vectors = values[keep := values > 1e-6 * values[-1]], vectors[:, keep]
     project = chosen.T @ (vectors / np.sqrt(values))
@@ -65,24 +67,23 @@ def fit(texts: list[str], labels: list[str], landmarks: int = 256, ridge: float
     return Model(languages, (project @ np.linalg.solve(gram, features.T @ (target * weight))).astype("f4"))
 
 
-def labelled_sample(docs: DataFrame, label: str, per_language: int, most_languages: int) -> tuple[list[str], list[str]]:
-    """About ``per_language`` labelled texts of each of the most frequent languages."""
-    known = docs.where(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(most_languages).collect()
-    share = F.lit(0.0)
-    for r in counts:
-        share = F.when(F.col(label) == r[0], F.lit(per_language / r["count"])).otherwise(share)
+def labelled_sample(docs: DataFrame, label: str, per_language: int, most_texts: int) -> tuple[list[str], list[str]]:
+    """About ``per_language`` texts of each label, fewer if there are many labels, but at least one."""
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    rows = sorted(map(tuple, known.where(drawn < share).select("text", label).collect()))
+    known = docs.where(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", F.col(label).alias("label"), drawn.alias("drawn"))
+    labels = staged(known.groupBy("label").agg(F.count("*").alias("count"), F.min("drawn").alias("least")))
+    each = min(per_language, most_texts / max(1, labels.count()))
+    some = known.join(F.broadcast(labels), "label").where((F.col("drawn") < each / F.col("count")) | (F.col("drawn") == F.col("least")))
+    rows = sorted((r["text"], r["label"]) for r in some.select("doc_id", "text", "label").distinct().collect())
     return [r[0] for r in rows], [str(r[1]) for r in rows]
 
 
-def with_language(docs: DataFrame, train: Column | None = None, label: str = "lang", per_language: int = 250, most_languages: int = 32) -> DataFrame:
+def with_language(docs: DataFrame, train: Column | None = None, label: str = "lang", per_language: int = 250, most_texts: int = 8000) -> DataFrame:
     """Predict the language of every text.
 
     Learns from the rows where ``train`` holds (all, if None) and ``label``
-    isn't null: from a sample, bounded by about ``per_language`` texts for
-    each of the ``most_languages`` most frequent labels. Predictions use the
+    isn't null: from a sample of every label, about ``per_language`` texts each,
+    or fewer where that would be over ``most_texts`` in all. Predictions use the
     whole text and nothing else. A null text, or one without letters, is
     ``und`` with score 0; so is every text if there is nothing to learn from.
     Repeated rows come back repeated; an empty table gives no rows.
@@ -93,7 +94,7 @@ def with_language(docs: DataFrame, train: Column | None = None, label: str = "la
     shuffled.
     """
     source = docs if train is None else docs.where(train)
-    texts, labels = labelled_sample(source.select("doc_id", F.col("text").cast("string"), label), label, per_language, most_languages)
+    texts, labels = labelled_sample(source.select("doc_id", F.col("text").cast("string"), label), label, per_language, most_texts)
     model = docs.sparkSession.sparkContext.broadcast(fit(texts, labels) if texts else None)
 
     rows = docs.drop("lang_pred", "score")
