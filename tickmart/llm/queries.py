@@ -7,11 +7,12 @@ tokenizer's folder comes from the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import chat, decontaminate, extraction, language, lines, mixing, nearest, packing, simhash, urls
+from tickmart.llm import chat, decontaminate, extraction, language, lines, merkle, mixing, nearest, packing, resampling, simhash, urls
 from tickmart.llm.staging import read
 
 
@@ -80,3 +81,15 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.main_text(read(spark, root, "pages"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' Merkle manifest, checked against texts of which a third were lower-cased since."""
+    text = F.col("text")
+    changed = F.when(remainder("doc_id", 3) == 0, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+    return merkle.manifest(read(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], key="doc_id", by="lang", current={"text": changed})
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"), percent=10, seed=2024)
