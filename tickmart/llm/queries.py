@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import chat, decontaminate, extraction, language, lines, merkle, mixing, nearest, packing, resampling, simhash, urls
+from tickmart.llm import chat, decontaminate, extraction, language, lines, merkle, mixing, nearest, packing, resampling, simhash, toxicity, urls
 from tickmart.llm.staging import read
 
 
@@ -93,3 +93,12 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
     return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"), percent=10, seed=2024)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of all documents; a fifth is held out from learning."""
+    held_out = remainder("doc_id", 5) == 0
+    marks = read(spark, root, "labels").select("doc_id", F.col("toxic").alias("marked")).dropDuplicates(["doc_id"])
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    learned = docs.where(~held_out).join(marks, "doc_id")
+    return toxicity.scored(docs, learned, "marked").withColumn("held_out", held_out)
