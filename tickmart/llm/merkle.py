@@ -158,10 +158,9 @@ def _topmost(nodes: DataFrame) -> DataFrame:
 
 def _join_trees(roots: DataFrame) -> DataFrame:
     """Paths of the trees' roots in the one tree above them."""
-    count = roots.count()
     placed = numbered(roots.select("tree", "digest"), [F.col("tree")])
-    nodes = staged(placed.select(F.lit("").alias("tree"), "position", "digest", F.lit(count).cast("long").alias("size"), F.col("tree").alias("of")))
-    paths = _paths(nodes.drop("of"), count, _topmost).drop("tree", "subroot")
+    nodes = placed.select(F.lit("").alias("tree"), "position", "digest", "size", F.col("tree").alias("of"))
+    paths = _paths(nodes.drop("of"), roots.count(), _topmost).drop("tree", "subroot")
     found = nodes.join(paths, "position")
     return staged(found.select(F.col("of").alias("tree"), F.lit(0).cast("long").alias("position"), "steps", F.col("digest").alias("subroot"), "root"))
 
@@ -188,10 +187,8 @@ def manifest(
     then = leaf([F.col(c) for c in columns])
     now = leaf([present.get(c, F.col(c)) for c in columns]) if present else then
     leaves = rows.select(F.col(key).alias("key"), tree.alias("tree"), then.alias("digest"), now.alias("now"))
-    placed = numbered(leaves, [F.col("key"), F.col("digest")], by="tree")
-    sizes = staged(placed.groupBy("tree").agg(F.count("*").alias("size")))
-    most = sizes.agg(F.max("size")).first()[0]
-    nodes = placed.join(sizes, "tree")
+    nodes = numbered(leaves, [F.col("key"), F.col("digest")], by="tree")
+    most = nodes.agg(F.max("size")).first()[0]
     above = _paths(_block_roots(nodes), -(-(most or 0) // BLOCK), _join_trees)
     kind = rows.schema[key].dataType.simpleString()
     schema = f"key {kind}, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"

@@ -12,7 +12,7 @@ _ROW_BITS = 33
 
 
 def numbered(df: DataFrame, order: list[Column], by: str | None = None) -> DataFrame:
-    """Add ``position``: a row's place, from 0, among those with the same ``by``.
+    """Add ``position``, a row's place from 0 among those with the same ``by``, and ``size``, how many these are.
 
     ``by`` must not be null. Rows that are equal in ``order`` get places in any
     order. The rows are cut into ranges and sorted within them; a range's first
@@ -25,7 +25,9 @@ def numbered(df: DataFrame, order: list[Column], by: str | None = None) -> DataF
     rows = staged(ranged.drop("_tie").withColumn("_row", F.monotonically_increasing_id()))
     rows = rows.withColumn("_range", F.shiftright("_row", _ROW_BITS))
     ranges = rows.groupBy("_group", "_range").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranges.select("_group", "_range", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    group = Window.partitionBy("_group")
+    before = F.sum("_rows").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    start = F.coalesce(before, F.lit(0)) - F.col("_first")
+    starts = ranges.select("_group", "_range", start.alias("_start"), F.sum("_rows").over(group).alias("size"))
     placed = rows.join(starts, ["_group", "_range"]).withColumn("position", F.col("_row") + F.col("_start"))
     return placed.drop("_group", "_range", "_row", "_start")

@@ -98,7 +98,5 @@ def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents; a fifth is held out from learning."""
     held_out = remainder("doc_id", 5) == 0
-    marks = read(spark, root, "labels").select("doc_id", F.col("toxic").alias("marked")).dropDuplicates(["doc_id"])
-    docs = read(spark, root, "documents").select("doc_id", "text")
-    learned = docs.where(~held_out).join(marks, "doc_id")
-    return toxicity.scored(docs, learned, "marked").withColumn("held_out", held_out)
+    labels = read(spark, root, "labels").where(~held_out)
+    return toxicity.scored(read(spark, root, "documents"), labels, "toxic").withColumn("held_out", held_out)

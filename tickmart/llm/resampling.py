@@ -15,6 +15,7 @@ import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +91,7 @@ class Buckets:
             self._forget()
         places = np.fromiter(map(self.known.__getitem__, features), "i8", len(features))
         if len(self.known) > len(self.found):
-            fresh = list(self.known)[len(self.found) :]
+            fresh = list(islice(self.known, len(self.found), None))
             self.found = np.concatenate([self.found, crcs(fresh) % self.buckets])
         return self.found[places]
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -87,22 +88,22 @@ class Sample(NamedTuple):
 def read_sample(texts: list[str]) -> Sample:
     known: defaultdict[bytes, int] = defaultdict()
     known.default_factory = known.__len__
-    read = [np.fromiter(map(known.__getitem__, words(t)), "i8") for t in texts]
+    read = [np.fromiter(map(known.__getitem__, words(t)), "i4") for t in texts]
     lengths = np.array([len(r) for r in read])
     pairs, counts = np.unique(np.repeat(np.arange(len(read)), lengths) * len(known) + np.concatenate(read), return_counts=True)
     row, word = np.divmod(pairs, max(1, len(known)))
     names: defaultdict[str, int] = defaultdict()
     names.default_factory = names.__len__
     own = [list(map(names.__getitem__, stems(w))) for w in known]
-    sizes = np.array([len(o) for o in own], "i8")
-    starts, flat = np.cumsum(sizes) - sizes, np.array([i for o in own for i in o], "i8")
-    many = sizes[word]
-    within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    cells = np.repeat(row, many) * len(names) + flat[np.repeat(starts[word], many) + within]
-    cells, back = np.unique(cells, return_inverse=True)
-    row, feature = np.divmod(cells, max(1, len(names)))
-    share = np.bincount(back, np.repeat(counts, many)) / lengths[row]
-    return Sample(list(names), row, feature, share, len(texts))
+    cells, shares = [], []
+    for place in range(max(map(len, own), default=0)):  # one feature of each word at a time
+        feature = np.array([o[place] if place < len(o) else -1 for o in own], "i4")[word]
+        there = feature >= 0
+        found, back = np.unique(row[there] * len(names) + feature[there], return_inverse=True)
+        cells.append(found)
+        shares.append(np.bincount(back, counts[there]) / lengths[found // len(names)])
+    cell = np.concatenate([*cells, np.empty(0, "i8")])
+    return Sample(list(names), cell // max(1, len(names)), cell % max(1, len(names)), np.concatenate([*shares, np.empty(0)]), len(texts))
 
 
 def telling(sample: Sample, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -178,8 +179,11 @@ def true_class(cast: np.ndarray, label: np.ndarray, weight: np.ndarray, rounds:
 class Classifier(NamedTuple):
     bias: float
     weights: dict[str, float]
+    beginnings: set[str]
 
     def weigh(self, word: bytes) -> float:
+        if word.decode(errors="replace")[:4] not in self.beginnings:
+            return 0.0
         return sum(self.weights.get(s, 0.0) for s in stems(word))
 
 
@@ -200,39 +204,42 @@ def fit(texts: list[str], labels: list[int], weight: np.ndarray, features: int =
         slope = known.T @ (weight * (toxic - chance)) - held * found
         curve = known.T @ (known * (weight * (chance * (1 - chance) + 1e-4))[:, None]) + np.diag(held)
         found += np.linalg.solve(curve, slope)
-    return Classifier(float(found[-1]), {sample.names[i]: float(w) for i, w in zip(chosen, found[:-1] / unit, strict=True)})
-
-
-def labelled_sample(docs: DataFrame, most_texts: int, most_bytes: int) -> tuple[list[str], list[int], np.ndarray]:
-    """Texts of both classes, at most about half of each bound a class, with the number of texts each stands for."""
-    known = docs.where("text is not null and label in (0, 1)").withColumn("drawn", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30))
-    sizes = known.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).collect()
-    rates = {int(r["label"]): min(1.0, most_texts / 2 / r["n"], most_bytes / 2 / max(1, r["bytes"])) for r in sizes}
-    if len(rates) < 2:
-        return [], [], np.empty(0)
-    rate = F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])
-    rows = sorted((r["text"], int(r["label"])) for r in known.where(F.col("drawn") < rate).select("text", "label").collect())
+    weights = {sample.names[i]: float(w) for i, w in zip(chosen, found[:-1] / unit, strict=True)}
+    return Classifier(float(found[-1]), weights, {name[:4] for name in [*weights, *_LISTS_OF]})
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_texts: int, longest: int) -> tuple[list[str], list[int], np.ndarray]:
+    """Labelled texts, about half of ``most_texts`` a class, with the number that each stands for."""
+    known = labels.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    sizes = {int(r["label"]): r["count"] for r in known.groupBy("label").count().collect()}
+    rates = {value: min(1.0, most_texts / 2 / size) for value, size in sizes.items()}
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = known.where(drawn < F.when(F.col("label") == 1, rates.get(1, 0.0)).otherwise(rates.get(0, 0.0)))
+    # About ``most_texts`` ids, however many labels there are.
+    texts = docs.where(F.octet_length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+    rows = sorted((r["text"], int(r["label"])) for r in texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect())
     return [r[0] for r in rows], [r[1] for r in rows], np.array([1 / rates[r[1]] for r in rows])
 
 
-def scored(docs: DataFrame, labelled: DataFrame, label: str, most_texts: int = 8000, most_bytes: int = 64_000_000) -> DataFrame:
+def scored(docs: DataFrame, labels: DataFrame, label: str, most_texts: int = 4000, longest: int = 50_000) -> DataFrame:
     """Score every text of ``docs`` for toxicity.
 
-    Both tables need ``doc_id`` and ``text``; other columns are ignored. In
-    ``labelled``, the column ``label`` is 1 for toxic and 0 for clean; rows with
-    another value, or a null text, are not learned from. The model is fitted on a
-    sample of about ``most_texts`` of its rows and ``most_bytes`` at most. Scores
-    use the whole text and nothing else.
+    ``docs`` needs ``doc_id`` and ``text``. ``labels`` needs ``doc_id`` and the
+    column ``label``, which is 1 for toxic and 0 for clean; rows with another
+    value tell nothing, and of two labels for one document the higher counts.
+    Other columns are ignored. The model is fitted on a sample of about
+    ``most_texts`` labelled texts, none of them over ``longest`` bytes. Scores use
+    the whole text and nothing else.
 
     Returns ``doc_id, score, predicted``: the score is from 0 to 1, and
     ``predicted`` is 1 from 0.5 on. Null texts and texts without words are
-    scored as texts without any telling word. Unless both classes have labels,
-    all scores are 0. Repeated rows come back repeated; an empty table gives no
-    rows.
+    scored as texts without any telling word. Unless both classes have labelled
+    texts, all scores are 0. Repeated rows come back repeated; an empty table
+    gives no rows.
     """
-    text = F.col("text").cast("string").alias("text")
-    texts, labels, weight = labelled_sample(labelled.select("doc_id", text, F.col(label).alias("label")), most_texts, most_bytes)
-    model = docs.sparkSession.sparkContext.broadcast(fit(texts, labels, weight) if 0 < sum(labels) < len(labels) else None)
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts, marks, weight = labelled_sample(docs, labels, label, most_texts, longest)
+    model = docs.sparkSession.sparkContext.broadcast(fit(texts, marks, weight) if 0 < sum(marks) < len(marks) else None)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: defaultdict[bytes, int] = defaultdict()
@@ -246,14 +253,12 @@ def scored(docs: DataFrame, labelled: DataFrame, label: str, most_texts: int = 8
                     if len(known) > MOST_KNOWN:
                         known.clear()
                         weights = np.empty(0)
-                    means = np.zeros(some.num_rows)
-                    for row, content in enumerate(some.column(1).to_pylist()):
-                        read = np.fromiter(map(known.__getitem__, words(content)), "i8")
-                        if len(known) > len(weights):
-                            weights = np.append(weights, [model.value.weigh(w) for w in list(known)[len(weights) :]])
-                        means[row] = weights[read].mean() if len(read) else 0
+                    read = [np.fromiter(map(known.__getitem__, words(text)), "i4") for text in some.column(1).to_pylist()]
+                    fresh = islice(known, len(weights), None)
+                    weights = np.append(weights, np.fromiter(map(model.value.weigh, fresh), "f8"))
+                    means = np.array([weights[r].mean() if len(r) else 0 for r in read])
                     found = 1 / (1 + np.exp(-np.clip(means + model.value.bias, -30, 30)))
                 yield pa.record_batch([some.column(0), pa.array(found), pa.array((found >= 0.5).astype("i4"))], ["doc_id", "score", "predicted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text).mapInArrow(score, f"doc_id {kind}, score double, predicted int")
+    return docs.mapInArrow(score, f"doc_id {kind}, score double, predicted int")
