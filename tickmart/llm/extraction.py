@@ -16,6 +16,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -30,9 +31,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end where another of the same name begins.
 SINGLE = frozenset("p li dt dd option tr td th".split())
+# A quote opens a value only behind an equals sign; another tag ends one that isn't closed.
+_ATTRIBUTES = r"(?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^<>])*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*)({_ATTRIBUTES})>|<[!?][^<>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -40,7 +43,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    """A text and the names on its path: those that the labeller is taught, and the places of all others."""
+
+    path: tuple[str | int, ...]
     text: str
 
 
@@ -50,16 +55,53 @@ def element_names(tag: str, attributes: str) -> tuple[str, ...]:
     return (f"<{tag}>", *(w.removesuffix("s") for w in _WORD.findall(found.lower())))
 
 
+class Path:
+    """The open elements of a page; each step takes the same time however many are open."""
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, tuple[str | int, ...]]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.open: Counter[str | int] = Counter()
+        self.names: tuple[str | int, ...] | None = ()
+
+    def push(self, tag: str, names: tuple[str, ...]) -> None:
+        taught = tuple(n if n in TAUGHT else place(n) for n in names)
+        self.places[tag].append(len(self.elements))
+        self.elements.append((tag, taught))
+        for name in taught:
+            self.open[name] += 1
+            if self.open[name] == 1:
+                self.names = None
+
+    def close(self, tag: str) -> None:
+        """End the last element of this name and all in it; without one, nothing."""
+        if not self.places[tag]:
+            return
+        for _ in range(len(self.elements) - self.places[tag][-1]):
+            inner, names = self.elements.pop()
+            self.places[inner].pop()
+            for name in names:
+                self.open[name] -= 1
+                if not self.open[name]:
+                    del self.open[name]
+                    self.names = None
+
+    def now(self) -> tuple[str | int, ...]:
+        if self.names is None:
+            self.names = tuple(self.open)
+        return self.names
+
+
 def blocks(page: str | None) -> list[Block]:
     """The page's text blocks in order, without markup, scripts and styles."""
     page = page or ""
     found: list[Block] = []
-    path: list[tuple[str, tuple[str, ...]]] = []
+    path = Path()
     text: list[str] = []
 
     def close() -> None:
         if words := html.unescape("".join(text)).split():
-            found.append(Block(tuple(n for _, names in path for n in names), " ".join(words)))
+            found.append(Block(path.now(), " ".join(words)))
         text.clear()
 
     at = 0
@@ -72,11 +114,10 @@ def blocks(page: str | None) -> list[Block]:
         if not tag or tag in INLINE:
             continue
         close()
-        same = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
-        if token[2] or (tag in SINGLE and same is not None and (tag == "p" or path[-1][0] == tag)):
-            del path[len(path) if same is None else same :]
+        if token[2] or (tag in SINGLE and path.places[tag] and (tag == "p" or path.elements[-1][0] == tag)):
+            path.close(tag)
         if not token[2] and tag not in EMPTY:
-            path.append((tag, element_names(tag, token[4])))
+            path.push(tag, element_names(tag, token[4]))
     text.append(page[at:])
     close()
     return found
@@ -86,12 +127,15 @@ PATH_SIZE, WORD_SIZE, HIDDEN = 656, 32, 24  # at this size no two names listed b
 SIZE = PATH_SIZE + WORD_SIZE + 3
 
 
+def place(name: str) -> int:
+    return zlib.crc32(name.encode()) % PATH_SIZE
+
+
 def features(page: Sequence[Block]) -> np.ndarray:
     """One row per block: names on its path, hashed words, and its length."""
     rows = np.zeros((len(page), SIZE), "f4")
     for row, block in zip(rows, page, strict=True):
-        for name in block.path:
-            row[zlib.crc32(name.encode()) % PATH_SIZE] = 1
+        row[[name if isinstance(name, int) else place(name) for name in block.path]] = 1
         words = block.text.lower().split()
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount([zlib.crc32(w.encode()) % WORD_SIZE for w in words], minlength=WORD_SIZE) / len(words)
         row[-3:] = np.log1p(len(words)) / 5, block.text[-1] in ".!?", 1
@@ -113,8 +157,8 @@ class Labeller:
             for name, shape in ((f"x{way}", (SIZE, 4 * HIDDEN)), (f"h{way}", (HIDDEN, 4 * HIDDEN)), (f"o{way}", (HIDDEN,)))
         }
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction, and what learning needs of each step."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, way: str, learning: bool = False) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction and, for learning, what it needs of each step."""
         weights, steps = self.weights, range(x.shape[1])
         inputs = x @ weights[f"x{way}"]
         hidden, cell = (np.zeros((len(x), HIDDEN), "f4") for _ in range(2))
@@ -128,7 +172,8 @@ class Labeller:
             cell = np.where(on, keep * cell + take * new, cell)
             hidden = np.where(on, show * np.tanh(cell), hidden)
             states[:, t] = hidden
-            kept.append((t, gates, new, cell, *before))
+            if learning:
+                kept.append((t, gates, new, cell, *before))
         return states, kept
 
     def __call__(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -137,7 +182,7 @@ class Labeller:
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log loss, by backpropagation through time."""
-        read = {way: self._read(x, mask, way) for way in "fb"}
+        read = {way: self._read(x, mask, way, learning=True) for way in "fb"}
         chance = _sigmoid(sum(read[way][0] @ self.weights[f"o{way}"] for way in "fb"))
         error = ((chance - target) * mask / mask.sum()).astype("f4")
         found = {}
@@ -163,15 +208,26 @@ class Labeller:
         return found
 
 
-def batches(pages: Sequence[np.ndarray], size: int) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """Indices, padded features and mask of pages of similar length."""
-    order = sorted(range(len(pages)), key=lambda i: len(pages[i]))
-    for start in range(0, len(order), size):
-        own = order[start : start + size]
-        x = np.zeros((len(own), max(1, len(pages[own[-1]])), SIZE), "f4")
-        for row, i in zip(x, own, strict=True):
-            row[: len(pages[i])] = pages[i]
-        yield own, x, x[:, :, -1] > 0
+def batches(lengths: Sequence[int], size: int, most_blocks: int = 16_384) -> Iterator[list[int]]:
+    """Places of pages of similar length: up to ``size`` together, and ``most_blocks`` with their padding."""
+    own: list[int] = []
+    for i in sorted(range(len(lengths)), key=lengths.__getitem__):
+        if own and (len(own) == size or (len(own) + 1) * lengths[i] > most_blocks):
+            yield own
+            own = []
+        own.append(i)
+    if own:
+        yield own
+
+
+def padded(pages: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of several pages as one array, and which of its rows are blocks."""
+    if len(pages) == 1 and len(pages[0]):
+        return pages[0][None], np.ones((1, len(pages[0])), bool)
+    x = np.zeros((len(pages), max(1, *map(len, pages)), SIZE), "f4")
+    for row, page in zip(x, pages, strict=True):
+        row[: len(page)] = page
+    return x, x[:, :, -1] > 0
 
 
 # What sites name the parts of a page: elements, then words of class or id.
@@ -185,7 +241,7 @@ BOILERPLATE = (
     + ["<section> comment", "<ol> comment list", "<ul> menu", "<section> related", "<section> comment reader", "<aside> ad", "<aside> sidebar", "<p> ad", "<p> notice", "<p> comment", "<ul> nav"]
 )
 WRAPPERS = ["", "<div>", "<div> wrapper", "<div> container", "<div> page", "<div> row", "<main>"]
-MARKED = re.compile(r"<(article|main)\b", re.I)
+TAUGHT = frozenset(name for path in (*ARTICLE, *BOILERPLATE, *WRAPPERS) for name in path.split())
 
 
 def marked(page: Sequence[Block]) -> list[bool]:
@@ -231,10 +287,11 @@ def train(pages: Sequence[str], layouts: int = 12, rounds: int = 12, rate: float
     inputs = [features(page) for page, _ in examples]
     model, step = Labeller(), 0
     mean, square = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
-    groups = list(batches(inputs, 48))
+    groups = list(batches([len(x) for x in inputs], 48))
     for turn in range(rounds):
         draw.shuffle(groups)
-        for own, x, mask in groups:
+        for own in groups:
+            x, mask = padded([inputs[i] for i in own])
             target = np.zeros(mask.shape, "f4")
             for row, i in zip(target, own, strict=True):
                 row[: len(inputs[i])] = examples[i][1]
@@ -272,7 +329,8 @@ def main_text(pages: DataFrame, examples: int = 150) -> DataFrame:
                 some = table.slice(start, 1024)
                 read = [blocks(page.as_py()) for page in some.column(2)]
                 texts = [""] * len(read)
-                for own, x, mask in batches([features(page) for page in read], 64):
+                for own in batches([len(page) for page in read], 64):
+                    x, mask = padded([features(read[i]) for i in own])
                     for i, chances in zip(own, model.value(x, mask), strict=True):
                         texts[i] = "\n\n".join(b.text for b, chance in zip(read[i], chances, strict=False) if chance > 0.5)
                 size = pa.array([len(t) for t in texts], pa.int64())
