@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,14 +91,12 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str = "al
         trie.add(rule, verdict)
     shared = pages.sparkSession.sparkContext.broadcast(trie)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [split_url(url) for url in batch["url"]]
+            parts = [split_url(url) for url in batch.column(1).to_pylist()]
             found = [(host, path, *shared.value.find(host, path)) for host, path in parts]
-            judged = pd.DataFrame(found, columns=["host", "path", "rule", "verdict"], index=batch.index, dtype=object)
-            judged["verdict"] = judged["verdict"].fillna(default)
-            judged.insert(0, "page_id", batch["page_id"])
-            yield judged
+            host, path, rule, verdict = (pa.array(c, pa.string()) for c in (zip(*found, strict=True) if found else [[]] * 4))
+            yield pa.record_batch([batch.column(0), host, path, rule, verdict.fill_null(default)], ["page_id", "host", "path", "rule", "verdict"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", F.col("url").cast("string")).mapInPandas(run, f"page_id {kind}, host string, path string, rule string, verdict string")
+    return pages.select("page_id", F.col("url").cast("string")).mapInArrow(run, f"page_id {kind}, host string, path string, rule string, verdict string")
