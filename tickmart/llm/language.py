@@ -26,7 +26,11 @@ from tickmart.llm.staging import staged
 PARTS = (256, 4096, 12288)
 SIZE = sum(PARTS)
 ROWS_AT_ONCE = 256
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and fractions, powers and the like
+
+
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
 
 
 def presence(texts: list[str]) -> np.ndarray:
@@ -106,7 +110,7 @@ def with_language(docs: DataFrame, train: Column | None = None, label: str = "la
                 some = batch.slice(start, ROWS_AT_ONCE)
                 texts = [t or "" for t in some.column(at).to_pylist()]
                 names, sure = np.full(len(texts), "und", object), np.zeros(len(texts))
-                lettered = [i for i, t in enumerate(texts) if _LETTER.search(t)]
+                lettered = [i for i, t in enumerate(texts) if has_letter(t)]
                 if lettered and model.value:
                     values = np.exp(4 * model.value.scores([texts[i] for i in lettered]).astype("f8"))
                     names[lettered] = np.array(model.value.languages, object)[values.argmax(1)]
