@@ -112,7 +112,14 @@ def _copies(docs: DataFrame) -> DataFrame:
 
 
 def _without(text: Column, dropped: Column) -> Column:
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(dropped, i))
+    """``text`` less the lines whose numbers are in ``dropped``, which ascend."""
+
+    def marks(line: Column, i: Column) -> Column:
+        stay = line - F.coalesce(F.get(dropped, i - 1), F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(True), stay), F.array(F.lit(False)))
+
+    keep = F.flatten(F.transform(dropped, marks))
+    kept = F.zip_with(F.split(text, "\n"), keep, lambda line, stays: F.when(F.coalesce(stays, F.lit(True)), line))
     return F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
@@ -137,7 +144,7 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, equal: float = 0.
     if spare_copies:
         copies = _copies(rows)
         lines = staged(lines.join(copies, "doc", "left_anti"))
-    drop = recurring_lines(lines, equal).groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    drop = recurring_lines(lines, equal).groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
     if spare_copies:
         drop = staged(drop)
         drop = drop.union(copies.join(drop.withColumnRenamed("doc", "first"), "first").select("doc", "lines"))
