@@ -19,7 +19,8 @@ def numbered(df: DataFrame, order: list[Column], by: str | None = None) -> DataF
     place follows from the row counts of the ranges before it. Equal rows may
     lie in several ranges, so no group, however large, falls to one task.
     """
-    keyed = df.withColumns({"_group": F.col(by) if by else F.lit(""), "_tie": F.rand(0)})
+    # Cutting the ranges reads the rows twice.
+    keyed = staged(df.withColumns({"_group": F.col(by) if by else F.lit(""), "_tie": F.rand(0)}))
     keys = [F.col("_group"), *order, F.col("_tie")]
     ranged = keyed.repartitionByRange(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys)
     rows = staged(ranged.drop("_tie").withColumn("_row", F.monotonically_increasing_id()))
