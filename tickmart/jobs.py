@@ -310,16 +310,11 @@ def first_write_wins(spark: SparkSession, root: str) -> DataFrame:
 def _new_bars(spark: SparkSession, root: str, checked: DataFrame | None = None) -> DataFrame:
     """New bars from landed lines, or from lines already parsed and staged."""
     if checked is None:
-        checked = loading.typed_with_violations(*_landing(spark, root))
+        checked = loading.checked_lines(*_landing(spark, root))
     accepted = loading.without_bad_files(checked)
     return loading.new_bars(loading.first_write_wins(accepted), tables.price_history(spark, root))
 
 
-def _staged_lines(spark: SparkSession, files: DataFrame, lines: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return loading.typed_with_violations(files, lines).checkpoint(eager=True)
-
-
 def new_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars whose key is not stored yet: what a load appends."""
     return _new_bars(spark, root)
@@ -332,7 +327,7 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
     winners), so they are staged once in the reliable checkpoint folder.
     """
     files, lines = _landing(spark, root)
-    checked = _staged_lines(spark, files, lines)
+    checked = loading.checked_lines(files, lines)
     status = loading.file_status(files, lines, checked=checked)
     return loading.load_stats(status, _new_bars(spark, root, checked))
 
@@ -343,13 +338,8 @@ def late_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_price_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Landed closes that differ from the kept close of their key.
-
-    The accepted rows are read twice (each row, and the winner of its key),
-    so they are staged once in the reliable checkpoint folder.
-    """
-    ensure_checkpoint_dir(spark)
-    rows = loading.accepted_rows(*_landing(spark, root)).checkpoint(eager=True)
+    """Landed closes that differ from the kept close of their key."""
+    rows = loading.accepted_rows(*_landing(spark, root))
     winners = loading.first_write_wins(rows)
     return diagnostics.snapshot_price_drift(rows, winners, tables.price_history(spark, root))
 
@@ -382,12 +372,6 @@ def return_blockers(spark: SparkSession, root: str) -> DataFrame:
 # -- history: names, gaps, restated prices ------------------------------------------
 
 
-def _accepted_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of accepted files, staged once for jobs that read them repeatedly."""
-    ensure_checkpoint_dir(spark)
-    return loading.accepted_rows(*_landing(spark, root)).checkpoint(eager=True)
-
-
 def company_name_history(spark: SparkSession, root: str) -> DataFrame:
     """The company names each symbol has carried, and when."""
     rows = loading.accepted_rows(*_landing(spark, root))
@@ -397,7 +381,7 @@ def company_name_history(spark: SparkSession, root: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked ticker: last good run, runs missed since, and newest bar."""
     files, lines = _landing(spark, root)
-    checked = _staged_lines(spark, files, lines)
+    checked = loading.checked_lines(files, lines)
     return history.feed_freshness(
         tables.listings(spark, root),
         files,
@@ -419,7 +403,7 @@ def restate_history(spark: SparkSession, root: str, path: str | None = None) ->
     They form a table of their own at ``path``; the raw table stays as it is.
     """
     path = path or new_work_dir(spark, "restated-bars")
-    rows = _accepted_rows(spark, root)
+    rows = loading.accepted_rows(*_landing(spark, root))
     stored = tables.price_history(spark, root)
     combined = loading.combined_bars(stored, loading.new_bars(loading.first_write_wins(rows), stored))
     restated.restate_history(combined, rows, tables.landing_files(spark, root)).write.parquet(path)

@@ -24,6 +24,7 @@ from tickmart.functions.dates import parse_iso_date
 from tickmart.functions.numeric import PRICE
 from pyspark.sql.types import DecimalType
 
+from tickmart.session import ensure_checkpoint_dir
 from tickmart.sources import landing
 
 _WHOLE = DecimalType(38, 18)
@@ -106,9 +107,20 @@ def typed_with_violations(files: DataFrame, lines: DataFrame) -> DataFrame:
     return typed.select(*TYPED_COLUMNS, violations(typed).alias("violations"))
 
 
+def checked_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Typed lines with the rules they break, written once to the shared checkpoint folder.
+
+    Filters on the rules then read finished columns. Left to the optimizer, they
+    would move into the join of lines and headers, where the condition splits
+    each line again for every field.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    return typed_with_violations(files, lines).checkpoint(eager=True)
+
+
 def check_constraints(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per typed line that breaks at least one rule, with the rules."""
-    checked = typed_with_violations(files, lines)
+    checked = checked_lines(files, lines)
     return checked.where(F.size("violations") > 0).select("path", "line_no", "violations")
 
 
@@ -167,9 +179,9 @@ def accepted_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed rows of accepted files only (``union_snapshots``).
 
     A file is dropped when any of its rows breaks a rule. Files whose header
-    lacks a name never reach this point.
+    lacks a name never reach this point. Each line is parsed once.
     """
-    return without_bad_files(typed_with_violations(files, lines))
+    return without_bad_files(checked_lines(files, lines))
 
 
 def first_write_wins(rows: DataFrame, priority: tuple[str, ...] = ("path", "line_no")) -> DataFrame:

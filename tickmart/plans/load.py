@@ -52,15 +52,6 @@ def _load_time(at: dt.datetime | str | None) -> Column:
     return F.localtimestamp() if at is None else F.lit(str(at)).cast("timestamp_ntz")
 
 
-def stage_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Parse, type and check every landed line once, into the reliable checkpoint.
-
-    The per-file verdict and every later step of a load (winners, new bars,
-    stats) read this staged table instead of parsing the lines again.
-    """
-    return loading.typed_with_violations(files, lines).checkpoint(eager=True)
-
-
 def plan_new_bars(files: DataFrame, staged: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(status, new)``: per-file verdicts and the bars a load would append."""
     status = loading.file_status(files, None, checked=staged)
@@ -94,7 +85,7 @@ def load_landing_to_raw(
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
     stored = raw.read()
-    staged = stage_lines(files, lines)
+    staged = loading.checked_lines(files, lines)
     status, new = plan_new_bars(files, staged, stored)
     status = status.checkpoint(eager=True)
     first_id = raw.max_id() + 1

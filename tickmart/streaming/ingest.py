@@ -40,7 +40,7 @@ NO_AGE_LIMIT = "36500d"
 def load_batch(files: DataFrame, lines: DataFrame, raw: RawTable, loaded_at=None) -> DataFrame:
     """Load one micro-batch of files; returns the per-file load stats."""
     files = files.checkpoint(eager=True)
-    staged = load.stage_lines(files, lines)
+    staged = loading.checked_lines(files, lines)
     status = loading.file_status(files, None, checked=staged).checkpoint(eager=True)
     rows = loading.without_bad_files(staged).join(files.select("path", "modified_at"), "path")
     winners = loading.first_write_wins(rows, STREAM_PRIORITY).drop("modified_at")
