@@ -14,14 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmart import schemas
 from tickmart.operators import (
+    actions,
     diagnostics,
     history,
     loading,
     metrics,
+    peers,
     quality,
     reports,
     restated,
+    revisions,
+    rollups,
     signals,
+    trends,
 )
 from tickmart.session import ensure_checkpoint_dir, new_work_dir
 from tickmart.sources import landing, tables, vendor
@@ -418,3 +423,64 @@ def market_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def symbol_risk_report(spark: SparkSession, root: str) -> DataFrame:
     """Volatility, largest fall, beta and correlation of each symbol, on restated bars."""
     return restated.symbol_risk_report(restate_history(spark, root))
+
+
+def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Splits and dividends behind the vendor's price adjustments."""
+    return actions.corporate_actions(tables.vendor_bars(spark, root))
+
+
+def bar_revisions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write each version of every bar's values, with the time it held, as a table at ``path``."""
+    path = path or new_work_dir(spark, "bar-revisions")
+    rows = loading.accepted_rows(*_landing(spark, root))
+    revisions.bar_revisions(rows, tables.landing_files(spark, root), tables.price_history(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def bar_known_at_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's newest bar as it was known at every daily run."""
+    return revisions.bar_known_at_run(bar_revisions(spark, root), tables.landing_files(spark, root))
+
+
+def bars_with_name_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Stored and newly loaded bars under the company name in force on their day."""
+    rows, stored = loading.accepted_rows(*_landing(spark, root)), tables.price_history(spark, root)
+    names = history.company_name_history(rows, tables.landing_files(spark, root), stored)
+    bars = loading.combined_bars(stored, loading.new_bars(loading.first_write_wins(rows), stored))
+    return revisions.bars_with_name_in_force(bars, names)
+
+
+# -- trends, rollups and peers over restated bars ---------------------------------------
+
+
+def exponential_averages(spark: SparkSession, root: str) -> DataFrame:
+    """12- and 26-bar exponential means of every symbol's close."""
+    return trends.exponential_averages(restate_history(spark, root))
+
+
+def fall_and_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Every fall of 20% or more from a high, with its low and recovery."""
+    return trends.fall_and_recovery(restate_history(spark, root))
+
+
+def sector_index(spark: SparkSession, root: str) -> DataFrame:
+    """One index line per sector, each symbol weighing the same."""
+    return trends.sector_index(restate_history(spark, root), tables.listings(spark, root))
+
+
+def market_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Returns and volume by exchange, sector and month, with every subtotal."""
+    return rollups.market_cube(restate_history(spark, root), tables.listings(spark, root))
+
+
+def return_bands(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Yearly quantiles of daily returns per sector, from monthly summaries written at ``path``."""
+    path = path or new_work_dir(spark, "return-summaries")
+    rollups.return_summaries(restate_history(spark, root)).write.parquet(path)
+    return rollups.return_bands(spark.read.parquet(path), tables.listings(spark, root))
+
+
+def correlated_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """For each symbol the five others whose daily returns move most like its own."""
+    return peers.correlated_symbols(restate_history(spark, root))
