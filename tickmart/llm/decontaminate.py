@@ -1,9 +1,10 @@
 """Find documents that contain test items of a benchmark, also edited ones.
 
-All word n-grams that a document shares with an item are its seeds. A seed says
-where in the document the item would lie; seeds that agree on the place are one
-region. If a region has enough of the item's words, in any order, it is aligned
-with the item by Smith and Waterman's algorithm, which sees through edits.
+A word n-gram that a document shares with an item says where in the document the
+item would lie. Of the shared n-grams that agree on the place, the rarest one
+among all documents is the seed: the passage around it is cut out and goes to the
+item. If it has enough of the item's words, in any order, both are aligned by
+Smith and Waterman's algorithm, which sees through edits.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tickmart.llm.staging import staged
 
 FILTER_BITS = 24  # a fixed filter of 2 MB, whatever the size of the benchmark
 ROWS_AT_ONCE = 512
+PLACES_AT_ONCE = 4096
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,10 +70,12 @@ def grams(rows: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataF
 
 def gram_filter(items: DataFrame) -> np.ndarray:
     """A bit for each value of the leading bits of the items' n-gram hashes."""
-    slots = items.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS)).distinct()
-    bits = np.zeros(1 << FILTER_BITS, "u1")
-    bits[[r[0] for r in slots.collect()]] = 1  # at most 2 ** FILTER_BITS numbers
-    return np.packbits(bits, bitorder="little")
+    slots = items.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("slot"))
+    parts = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+    found = parts.toPandas()  # at most 2 ** (FILTER_BITS - 6) numbers
+    bits = np.zeros(1 << FILTER_BITS - 6, "<i8")
+    bits[found["at"].astype(int)] = found["bits"].astype("i8")
+    return bits.view("u1")
 
 
 def align(item: list[str], words: list[str]) -> tuple[float, int, int]:
@@ -126,38 +129,49 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, threshold: fl
     own = staged(grams(items, size))
     hits = staged(grams(docs, size, gram_filter(own)))
     seeds = own.join(items.select("key", words), "key").select(F.col("key").alias("item"), "words", F.col("place").alias("at"), "gram")
-    found = hits.join(staged(seeds), "gram").select("key", "item", "words", (F.col("place") - F.col("at")).alias("start"))
-    band = F.floor(F.col("start") / F.col("words"))
-    places = found.groupBy("key", "item", "words", band.alias("band")).agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    texts = items.select(F.col("key").alias("item"), F.col("text").alias("item_text"))
-    regions = places.join(texts, "item").groupBy("key").agg(F.collect_list(F.struct("item", "item_text", "words", "low", "high")).alias("regions"))
-    joined = docs.alias("d").join(staged(regions).alias("r"), F.col("d.key").eqNullSafe(F.col("r.key"))).select("d.key", "text", "regions")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seeds = staged(seeds.join(hits.groupBy("gram").agg(F.count("*").alias("seen")), "gram"))
+    found = hits.join(seeds, "gram").select("key", "item", "words", "seen", (F.col("place") - F.col("at")).alias("start"))
+    # Half an item long, so the passage around one seed of a band has room for what all others point to.
+    band = F.floor(F.col("start") / F.greatest(F.lit(1), F.floor(F.col("words") / 2)))
+    places = found.groupBy("key", "item", "words", band.alias("band")).agg(F.min(F.struct("seen", "start"))["start"].alias("start"))
+    # A document that shares a phrase with very many items comes in several rows.
+    many = F.ceil(F.count("*").over(Window.partitionBy("key")) / PLACES_AT_ONCE)
+    dealt = places.withColumn("part", F.pmod(F.xxhash64("item", "band"), many))
+    regions = staged(dealt.groupBy("key", "part").agg(F.collect_list(F.struct("item", "words", "start")).alias("regions")))
+    joined = docs.alias("d").join(regions.alias("r"), F.col("d.key").eqNullSafe(F.col("r.key"))).select("d.key", "text", "regions")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 text = batch.column(1)[row].as_py().encode().lower().split()
-                best: dict[tuple, tuple] = {}
-                for region in batch.column(2)[row].as_py():
-                    slack = region["words"] // 2 + size
-                    low = max(0, region["low"] - slack)
-                    near = text[low : region["high"] + region["words"] + slack]
-                    item = region["item_text"].encode().lower().split()
-                    if (Counter(item) & Counter(near)).total() / len(item) < threshold:
-                        continue  # no alignment has more equal words
-                    share, first, end = align(item, near)
-                    name = (region["item"]["id"], region["item"]["text"])
-                    if share >= threshold:
-                        best[name] = max(best.get(name, (0,)), (share, low + first, low + end - 1))
-                if best:
-                    names, spans = zip(*best.items(), strict=True)
-                    share, first, last = zip(*spans, strict=True)
-                    doc = batch.column(0).slice(row, 1).take(pa.array([0] * len(best)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pc.struct_field(doc, 0), pa.array([n[0] for n in names], item_type), pa.array(share), pa.array(first, pa.int32()), pa.array(last, pa.int32())],
-                        ["doc_id", "item_id", "score", "first_word", "last_word"],
-                    )
-
-    item_type = to_arrow_type(items.schema["key"].dataType["id"].dataType)
-    kinds = [t.schema["key"].dataType["id"].dataType.simpleString() for t in (docs, items)]
-    return joined.mapInArrow(score, f"doc_id {kinds[0]}, item_id {kinds[1]}, score double, first_word int, last_word int").distinct()
+                regions = batch.column(2)[row].values
+                lows, passages = [], []
+                for count, start in zip(regions.field("words").to_pylist(), regions.field("start").to_pylist(), strict=True):
+                    slack = count // 2 + size
+                    lows.append(max(0, start - slack))
+                    passages.append(b" ".join(text[lows[-1] : max(0, start + count + slack)]).decode())
+                key = batch.column(0).take(pa.array([row] * len(lows), pa.int32()))
+                yield pa.record_batch([key, regions.field("item"), pa.array(lows, pa.int32()), pa.array(passages)], ["key", "item", "low", "passage"])
+
+    keys = [t.schema["key"].dataType.simpleString() for t in (docs, items)]
+    passages = joined.mapInArrow(cut, f"key {keys[0]}, item {keys[1]}, low int, passage string")
+    pairs = passages.join(items.select(F.col("key").alias("item"), F.col("text").alias("item_text")), "item").select("key", "item", "low", "passage", "item_text")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, spans = [], []
+            for row, (low, passage, text) in enumerate(zip(*(batch.column(c).to_pylist() for c in (2, 3, 4)), strict=True)):
+                item, near = text.encode().lower().split(), passage.encode().split()
+                if (Counter(item) & Counter(near)).total() / len(item) < threshold:
+                    continue  # no alignment has more equal words
+                share, first, end = align(item, near)
+                if share >= threshold:
+                    kept.append(row)
+                    spans.append((share, low + first, low + end - 1))
+            share, first, last = zip(*spans, strict=True) if spans else ((), (), ())
+            names = [batch.column(c).take(pa.array(kept, pa.int32())) for c in (0, 1)]
+            yield pa.record_batch([*names, pa.array(share, pa.float64()), pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["key", "item", "score", "first_word", "last_word"])
+
+    scored = pairs.mapInArrow(score, f"key {keys[0]}, item {keys[1]}, score double, first_word int, last_word int")
+    best = scored.groupBy("key", "item").agg(F.max(F.struct("score", "first_word", "last_word")).alias("best"))
+    return best.select(F.col("key.id").alias("doc_id"), F.col("item.id").alias("item_id"), "best.*")
