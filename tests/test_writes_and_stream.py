@@ -299,6 +299,21 @@ def test_extract_reports_every_tracked_ticker(spark, scratch):
     assert [tuple(r) for r in out.missing.collect()] == [("B", "B Co")]
 
 
+def test_rerun_empties_the_file_of_a_ticker_without_rows(spark, scratch):
+    root = data_dir("sf0.001")
+    feed, listed = tables.vendor_bars(spark, root), tables.listings(spark, root)
+    dest = f"{scratch}/landing/latest"
+    extract.extract_to_landing(feed, listed, dest, "2026-01-08")
+    first = extract.extract_to_landing(feed, listed, dest, "2026-01-09").files.collect()
+    gone = first[0]["ticker"]
+    again = extract.extract_to_landing(feed.where(F.col("ticker") != gone), listed, dest, "2026-01-09").files
+    assert again.count() == len(first) - 1
+    empty = [n for n in os.listdir(dest) if n.endswith(".csv") and not os.path.getsize(f"{dest}/{n}")]
+    assert empty == [first[0]["path"]]
+    files, _ = landing.scan_landing_folder(spark, scratch)
+    assert gone.replace(".", "_") not in {r["path"].split("/")[-1].split("_raw_2026-01-09")[0] for r in landing.list_landing_files(files).collect()}
+
+
 def test_files_go_to_the_default_file_system(spark, scratch):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     before = conf.get("fs.defaultFS")

@@ -3,7 +3,8 @@
 One lazy plan for every symbol: window the feed to the trailing years,
 keep tracked tickers, adjust and round the prices, attach the company, then
 write one file per ticker for the run date. A rerun for the same run date
-rewrites that date's files only; earlier run dates stay. What was fetched for
+replaces that date's files only, by an empty one if a ticker has no rows any
+more; earlier run dates stay. What was fetched for
 each tracked ticker is kept as a table of its own.
 """
 
@@ -62,6 +63,7 @@ def extract_to_landing(
     feed = vendor.normalize_columns(feed)
     rows = vendor.extract_rows(feed, listings, run_date, years)
     files = write_landing_csv(rows, dest)
+    blanked = csvfiles.blank_files(files, dest, f"*_raw_{run_date}.csv")
     report_path = report_path or new_work_dir(spark, "extract-report")
     vendor.extraction_summary(feed, listings, run_date, years).write.parquet(report_path)
     report = spark.read.parquet(report_path)
@@ -73,8 +75,8 @@ def extract_to_landing(
         F.max("last_date").alias("last"),
     ).collect()[0]
     log.info(
-        "extract %s: %s files, %s rows, %s to %s; by ticker: %s",
-        run_date, totals["files"], totals["rows"], totals["first"], totals["last"], report_path,
+        "extract %s: %s files, %s old ones emptied, %s rows, %s to %s; by ticker: %s",
+        run_date, totals["files"], blanked, totals["rows"], totals["first"], totals["last"], report_path,
     )
     return ExtractResult(rows=rows.select(*ROW_COLUMNS), files=files, report=report, missing=missing)
 

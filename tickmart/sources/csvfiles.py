@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.csvtext import cents_text, integer_text, quote_minimal
@@ -24,7 +26,7 @@ from tickmart.session import is_local_path, local_path, qualified
 LANDING_HEADER = "date,ticker,company,open,high,low,close,volume"
 
 # Schemes that the file writer knows.
-WRITABLE = ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+WRITABLE = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
 
 SUMMARY_SCHEMA = (
     "path string, ticker string, data_lines bigint, header string, first_line string, "
@@ -66,7 +68,8 @@ def _open_output(dest: str, name: str):
         return handle, finish
     from pyarrow import fs as pafs
 
-    filesystem, root = pafs.FileSystem.from_uri(dest)
+    # The writer calls the S3 file system by another name than Spark clusters do.
+    filesystem, root = pafs.FileSystem.from_uri("s3:" + dest.removeprefix("s3a:") if dest.startswith("s3a:") else dest)
     final = f"{root.rstrip('/')}/{name}"
     tmp = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
     filesystem.create_dir(root, recursive=True)
@@ -79,6 +82,15 @@ def _open_output(dest: str, name: str):
     return stream, finish_remote
 
 
+def writable(spark: SparkSession, dest: str) -> str:
+    """``dest`` with its scheme, which must be one that the file writer knows."""
+    dest = qualified(spark, dest)
+    scheme = dest.split(":")[0]
+    if scheme not in WRITABLE:
+        raise ValueError(f"landing files can't be written to {dest}: scheme {scheme} is none of {', '.join(WRITABLE)}")
+    return dest
+
+
 def write_files(rows: DataFrame, dest: str, header: str = LANDING_HEADER) -> DataFrame:
     """Write one CSV file per ``path`` under ``dest``; return one summary row per file.
 
@@ -87,10 +99,7 @@ def write_files(rows: DataFrame, dest: str, header: str = LANDING_HEADER) -> Dat
     DataFrame performs the writes when evaluated. ``dest`` without a scheme is
     a folder of the default file system.
     """
-    dest = qualified(rows.sparkSession, dest)
-    scheme = dest.split(":")[0]
-    if scheme not in WRITABLE:
-        raise ValueError(f"landing files can't be written to {dest}: scheme {scheme} is none of {', '.join(WRITABLE)}")
+    dest = writable(rows.sparkSession, dest)
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["date", "line"], kind="stable")
@@ -116,3 +125,27 @@ def write_files(rows: DataFrame, dest: str, header: str = LANDING_HEADER) -> Dat
     # aggregate) bounds each file's group by its distinct lines.
     distinct = rows.groupBy("path", "date", "ticker", "line").agg(F.count(F.lit(1)).alias("copies"))
     return distinct.groupBy("path").applyInPandas(write_group, SUMMARY_SCHEMA)
+
+
+def blank_files(written: DataFrame, dest: str, pattern: str) -> int:
+    """Replace files under ``dest`` whose name fits ``pattern`` and isn't a ``path`` of ``written`` by empty ones.
+
+    The loader passes over empty files. Returns how many were replaced.
+    """
+    spark = written.sparkSession
+    dest = writable(spark, dest)
+    try:
+        there = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(dest)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0  # no file was ever written there
+    names = there.where("length > 0").select(F.regexp_extract("path", r"[^/]*\z", 0).alias("path"))
+
+    def blank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name in batch["path"]:
+                _open_output(dest, name)[1]()
+            yield batch
+
+    return names.join(written.select("path"), "path", "left_anti").mapInPandas(blank, "path string").count()
