@@ -131,7 +131,7 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, threshold: fl
     seeds = own.join(items.select("key", words), "key").select(F.col("key").alias("item"), "words", F.col("place").alias("at"), "gram")
     seeds = staged(seeds.join(hits.groupBy("gram").agg(F.count("*").alias("seen")), "gram"))
     found = hits.join(seeds, "gram").select("key", "item", "words", "seen", (F.col("place") - F.col("at")).alias("start"))
-    # Half an item long, so the passage around one seed of a band has room for what all others point to.
+    # Half an item long. Added words can move the rest of an item by its length, so a passage has room for 3/2 more on each side.
     band = F.floor(F.col("start") / F.greatest(F.lit(1), F.floor(F.col("words") / 2)))
     places = found.groupBy("key", "item", "words", band.alias("band")).agg(F.min(F.struct("seen", "start"))["start"].alias("start"))
     # A document that shares a phrase with very many items comes in several rows.
@@ -147,7 +147,7 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, threshold: fl
                 regions = batch.column(2)[row].values
                 lows, passages = [], []
                 for count, start in zip(regions.field("words").to_pylist(), regions.field("start").to_pylist(), strict=True):
-                    slack = count // 2 + size
+                    slack = count + count // 2 + size
                     lows.append(max(0, start - slack))
                     passages.append(b" ".join(text[lows[-1] : max(0, start + count + slack)]).decode())
                 key = batch.column(0).take(pa.array([row] * len(lows), pa.int32()))
