@@ -154,7 +154,8 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, threshold: fl
                 yield pa.record_batch([key, regions.field("item"), pa.array(lows, pa.int32()), pa.array(passages)], ["key", "item", "low", "passage"])
 
     keys = [t.schema["key"].dataType.simpleString() for t in (docs, items)]
-    passages = joined.mapInArrow(cut, f"key {keys[0]}, item {keys[1]}, low int, passage string")
+    # Written down, so that no task needs two Python workers at once.
+    passages = staged(joined.mapInArrow(cut, f"key {keys[0]}, item {keys[1]}, low int, passage string"))
     pairs = passages.join(items.select(F.col("key").alias("item"), F.col("text").alias("item_text")), "item").select("key", "item", "low", "passage", "item_text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
