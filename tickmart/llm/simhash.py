@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickmart.llm.components import components
 from tickmart.llm.staging import staged
 
-SHARD_POINTS = 8192
+SHARD_POINTS = 65_536
 SAMPLE = 16_384  # points that the top tree is fitted on
 PAIRS_AT_ONCE = 1 << 19
 HASHES_AT_ONCE = 1 << 16
