@@ -1,14 +1,15 @@
 """Exact top-k search by inner product, with a three-phase uniform threshold.
 
 A vector is cut into slices of its components, and a score is the sum of the
-slices' partial scores. First each shard of the vectors lists, for each query
-and slice, the entries with the highest partial scores. The k-th best complete
-score among them is a safe cutoff. An entry can only reach the cutoff if one
-of its ``SLICES`` partial scores is at least the cutoff over ``SLICES``; each
-shard collects the entries that do and resolves only their scores.
+slices' partial scores. First each query meets a single shard of the vectors,
+which lists the entries with the highest partial scores of each slice. The k-th
+best complete score among them is a safe cutoff, as any k entries give one. An
+entry can only reach the cutoff if one of its ``SLICES`` partial scores is at
+least the cutoff over ``SLICES``; every shard collects the entries that do and
+resolves only their scores.
 
 Queries meet vectors in blocks: every task holds one shard of the vectors and
-one block of the queries, both of bounded size.
+one block of the queries, both of bounded size, and compares them in steps.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from tickmart.llm.staging import staged
 
 SLICES = 2
 SHARD_ROWS = 8192
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
+SCORES_AT_ONCE = 1 << 22
 EXACT = 2.0**53
 LIMITS = np.iinfo("i8")
 
@@ -83,17 +85,27 @@ def search(group: pd.DataFrame, k: int) -> pd.DataFrame:
     queries, vectors = group[group["asks"]], group[~group["asks"]]
     if queries.empty or vectors.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-    ids, own = vectors["id"].to_numpy(), queries["id"].to_numpy()
-    parts = partial_scores(_matrix(queries["values"], width), _matrix(vectors["values"], width))
-    cutoff = queries["cutoff"].to_numpy("f8", na_value=np.nan)
+    asked = _matrix(queries["values"], width)
+    own, cutoff = queries["id"].to_numpy(), queries["cutoff"].to_numpy("f8", na_value=np.nan)
+    step = max(k + 1, SCORES_AT_ONCE // len(queries))
+    steps = (vectors.iloc[start : start + step] for start in range(0, len(vectors), step))
+    return _first(pd.concat([compare(own, asked, cutoff, s["id"].to_numpy(), _matrix(s["values"], width), k) for s in steps]), k)
+
+
+def _first(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    return found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
+
+
+def compare(own: np.ndarray, asked: np.ndarray, cutoff: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
+    """The best ``k`` of some vectors for each query."""
+    parts = partial_scores(asked, vectors)
     bound = np.where(cutoff > LIMITS.min, cutoff, -np.inf) / SLICES
     enough = local_lists(parts, k + 1) if np.isnan(cutoff).all() else np.logical_or.reduce([~(p < bound[:, None]) for p in parts])
     query, entry = np.nonzero(enough & (own[:, None] != ids[None]))
     score = sum(p[query, entry] for p in parts)
     score = np.array([min(max(int(s), LIMITS.min), LIMITS.max) for s in score], "i8") if score.dtype == object else score.astype("i8")
     found = pd.DataFrame({"query_id": own[query], "vec_id": ids[entry], "score": score})
-    found = found[~(score < cutoff[query])]
-    return found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
+    return _first(found[~(score < cutoff[query])], k)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -119,17 +131,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, scale: float = 256,
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     blocks = max(1, -(-asking.count() // BLOCK_ROWS))
 
-    def spread(own: str, parts: int, other: str, copies: int) -> list[Column]:
-        every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        return [F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias(own), every.alias(other)]
+    def part(parts: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
 
-    def run(asking: DataFrame) -> DataFrame:
-        entries = rows.select("id", "values", F.lit(None).cast("double").alias("cutoff"), F.lit(False).alias("asks"), *spread("shard", shards, "block", blocks))
-        asks = asking.select("id", "values", "cutoff", F.lit(True).alias("asks"), *spread("block", blocks, "shard", shards))
-        return entries.unionByName(asks).groupBy("shard", "block").applyInPandas(lambda group: search(group, k), "query_id long, vec_id long, score long")
+    def run(asking: DataFrame, met_blocks: Column, met_shards: Column) -> DataFrame:
+        """Search the shards that each block of queries meets."""
+        entries = rows.select("id", "values", F.lit(None).cast("double").alias("cutoff"), F.lit(False).alias("asks"), part(shards).alias("shard"))
+        asks = asking.select("id", "values", "cutoff", F.lit(True).alias("asks"), part(blocks).alias("block"))
+        met = entries.withColumn("block", F.explode(met_blocks)).unionByName(asks.withColumn("shard", F.explode(met_shards)))
+        return met.groupBy("shard", "block").applyInPandas(lambda group: search(group, k), "query_id long, vec_id long, score long")
 
-    listed = _best(run(asking.withColumn("cutoff", F.lit(None).cast("double"))), k)
+    # First every block meets the shard of its own number, counted round the shards.
+    first_blocks = F.when(F.col("shard") < blocks, F.sequence("shard", F.greatest("shard", F.lit(blocks - 1)), F.lit(shards)))
+    listed = _best(run(asking.withColumn("cutoff", F.lit(None).cast("double")), first_blocks, F.array(F.col("block") % shards)), k)
     cutoffs = listed.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("cutoff"))
     # A query with fewer than k others keeps all of them.
     known = asking.join(cutoffs, "id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
-    return _best(run(known), k).select("query_id", "rank", "vec_id", "score")
+    return _best(run(known, F.sequence(F.lit(0), F.lit(blocks - 1)), F.sequence(F.lit(0), F.lit(shards - 1))), k).select("query_id", "rank", "vec_id", "score")
