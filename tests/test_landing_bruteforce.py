@@ -11,6 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from tickmart import jobs
+from tickmart.sources import landing
 
 REQUIRED = ["date", "ticker", "company", "open", "high", "low", "close", "volume"]
 DATE_TEXT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$")
@@ -187,3 +188,14 @@ def test_check_constraints_rules_per_line(spark, case):
     _, _, _, _, _, _, typed = python_load((files, lines, []), with_typed=True)
     expected = [(t["path"], t["line_no"], t["violations"]) for t in typed if t["violations"]]
     assert_same_rows(jobs.check_constraints(spark, root).collect(), expected)
+
+
+def test_only_quoted_lines_pay_for_quotes(spark):
+    # Made-up file: the plan unquotes fields in one place, not once per column.
+    header = "date,ticker,company,open,high,low,close,volume"
+    files = spark.createDataFrame([("landing/a/X_raw_2026-01-09.csv", 9, header)], "path string, size_bytes long, header string")
+    rows = ['2026-01-08,X,"A ""B"", C",1,2,1,2,5', "2026-01-09,X,,1,2,1,2,5"]
+    lines = spark.createDataFrame([(files.first()["path"], i, line) for i, line in enumerate(rows, 1)], "path string, line_no int, line string")
+    parsed = landing.read_landing_csv(files, lines)
+    assert [r["company"] for r in parsed.orderBy("line_no").collect()] == ['A "B", C', None]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1

@@ -17,14 +17,14 @@ _QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's raw fields, quotes still in place; commas inside quotes kept.
+    """The line's fields, unquoted; commas inside quotes kept.
 
     A line without a quote splits exactly on every comma, which is several
     times cheaper than the quote-aware pattern; only lines holding a quote
-    take the pattern.
+    take the pattern and have their fields unquoted.
     """
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
+    return F.when(F.instr(line, '"') > 0, F.transform(quoted, unquote)).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -36,12 +36,11 @@ def unquote(field: Column) -> Column:
 
 
 def field_at(fields: Column, pos: Column) -> Column:
-    """The unquoted field at 1-based ``pos`` (0 meaning absent).
+    """The field at 1-based ``pos`` (0 meaning absent).
 
     NULL when the position is 0, the line is too short or the field is empty.
     """
-    raw = F.when(pos > 0, F.try_element_at(fields, pos))
-    return F.nullif(unquote(raw), F.lit(""))
+    return F.nullif(F.when(pos > 0, F.try_element_at(fields, pos)), F.lit(""))
 
 
 def quote_minimal(text: Column) -> Column:

@@ -60,10 +60,10 @@ def parse_volume(text: Column) -> Column:
     not a number, or beyond ``bigint``.
 
     Decimals are cut off as text, since a cast would round them; a number with
-    an exponent keeps 18 of them.
+    an exponent keeps 18 of them. Plain digits, the usual case, need neither.
     """
     whole = F.regexp_replace(text, r"^(\s*[+-]?)(\d*)\.\d+\s*$", "$10$2")  # group 1, a zero, group 2
-    return whole.try_cast(_WHOLE).try_cast("long")
+    return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("long")).otherwise(whole.try_cast(_WHOLE).try_cast("long"))
 
 
 def type_fields(parsed: DataFrame) -> DataFrame:

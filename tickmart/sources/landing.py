@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.functions.csvtext import field_at, split_fields
 
-# File names the loader picks up: <anything>_raw_<anything>.csv
-LANDING_NAME = r"^.*_raw_.*\.csv$"
+# Paths the loader picks up: <folders>/<anything>_raw_<anything>.csv. A join
+# on the path applies this to each line too, so it is a single pattern.
+_ANY = r"[^/\n\r\x{85}\x{2028}\x{2029}]*"
+LANDING_PATH = rf"(?:^|/){_ANY}_raw_{_ANY}\.csv$"
 
 
 def file_name(path):
@@ -32,9 +34,7 @@ def file_name(path):
 
 def listed_files(files: DataFrame) -> DataFrame:
     """Files the loader sees: matching name, not zero bytes (unordered)."""
-    return files.where(
-        (F.col("size_bytes") != 0) & file_name(F.col("path")).rlike(LANDING_NAME)
-    )
+    return files.where((F.col("size_bytes") != 0) & F.col("path").rlike(LANDING_PATH))
 
 
 def list_landing_files(files: DataFrame) -> DataFrame:
