@@ -6,8 +6,8 @@ import re
 
 from conftest import assert_same_rows, data_dir
 from tickmart import jobs, schemas
-from tickmart.operators import metrics, reports
-from tickmart.sources import tables
+from tickmart.operators import loading, metrics, reports
+from tickmart.sources import landing, tables
 
 
 def executed_plan(df) -> str:
@@ -56,6 +56,14 @@ def test_only_needed_columns_are_read(spark, small):
     assert "volume" not in schema and "company_name" not in schema and "close_price" in schema
 
 
+def test_file_names_are_matched_per_file_not_per_line(spark, small):
+    files, lines = tables.landing_files(spark, small), tables.landing_lines(spark, small)
+    # The verdict reads the files twice: for their headers and for the list.
+    for df, scans in ((landing.read_landing_csv(files, lines), 1), (loading.file_status(files, lines), 2)):
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+        assert text.count(landing.LANDING_PATH) == scans
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     root = data_dir("odd")
     bars = tables.price_history(spark, root)
@@ -65,8 +73,6 @@ def test_results_do_not_depend_on_input_partitioning(spark):
     assert_same_rows(a, b)
     lines = tables.landing_lines(spark, root)
     files = tables.landing_files(spark, root)
-    from tickmart.operators import loading
-
     one = loading.first_write_wins(loading.accepted_rows(files, lines)).collect()
     other = loading.first_write_wins(
         loading.accepted_rows(files.repartition(3), lines.repartition(5).sortWithinPartitions("line"))

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.functions.csvtext import field_at, split_fields
 
-# Paths the loader picks up: <folders>/<anything>_raw_<anything>.csv. A join
-# on the path applies this to each line too, so it is a single pattern.
+# Paths the loader picks up: <folders>/<anything>_raw_<anything>.csv.
 _ANY = r"[^/\n\r\x{85}\x{2028}\x{2029}]*"
 LANDING_PATH = rf"(?:^|/){_ANY}_raw_{_ANY}\.csv$"
 
@@ -33,8 +32,14 @@ def file_name(path):
 
 
 def listed_files(files: DataFrame) -> DataFrame:
-    """Files the loader sees: matching name, not zero bytes (unordered)."""
-    return files.where((F.col("size_bytes") != 0) & F.col("path").rlike(LANDING_PATH))
+    """Files the loader sees: matching name, not zero bytes (unordered).
+
+    Spark carries a condition on a join's key over to the other side, so the
+    pattern would be matched with the path of every line. As a computed column,
+    the path keeps it to the files.
+    """
+    seen = files.where((F.col("size_bytes") != 0) & F.col("path").rlike(LANDING_PATH))
+    return seen.withColumn("path", F.concat("path", F.lit("")))
 
 
 def list_landing_files(files: DataFrame) -> DataFrame:
