@@ -64,6 +64,12 @@ def test_file_names_are_matched_per_file_not_per_line(spark, small):
         assert text.count(landing.LANDING_PATH) == scans
 
 
+def test_lines_of_good_files_are_found_without_a_shuffle(spark, small):
+    files, lines = tables.landing_files(spark, small), tables.landing_lines(spark, small)
+    plan = executed_plan(loading.accepted_rows(files, lines))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     root = data_dir("odd")
     bars = tables.price_history(spark, root)

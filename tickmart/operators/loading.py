@@ -24,7 +24,7 @@ from tickmart.functions.dates import parse_iso_date
 from tickmart.functions.numeric import PRICE
 from pyspark.sql.types import DecimalType
 
-from tickmart.session import ensure_checkpoint_dir
+from tickmart.session import stored
 from tickmart.sources import landing
 
 _WHOLE = DecimalType(38, 18)
@@ -108,14 +108,13 @@ def typed_with_violations(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def checked_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Typed lines with the rules they break, written once to the shared checkpoint folder.
+    """Typed lines with the rules they break, written once to a work folder.
 
     Filters on the rules then read finished columns. Left to the optimizer, they
     would move into the join of lines and headers, where the condition splits
     each line again for every field.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    return typed_with_violations(files, lines).checkpoint(eager=True)
+    return stored(typed_with_violations(files, lines), "checked-lines")
 
 
 def check_constraints(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -168,10 +167,11 @@ def without_bad_files(checked: DataFrame) -> DataFrame:
     """Typed lines of the files in which no line breaks a rule.
 
     Only the paths of bad files are matched with the lines. They are few
-    beside the lines, so AQE can broadcast them; if not, both sides shuffle
-    on ``path`` and a large file's partition is split.
+    beside the lines and written beforehand, so their size is known: Spark
+    broadcasts them and leaves the lines where they are. If they are too many,
+    both sides shuffle on ``path`` and a large file's partition is split.
     """
-    bad = checked.where(F.size("violations") > 0).select("path").distinct()
+    bad = stored(checked.where(F.size("violations") > 0).select("path").distinct(), "bad-files")
     return checked.join(bad, "path", "left_anti").select(*TYPED_COLUMNS)
 
 
