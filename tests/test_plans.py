@@ -70,6 +70,11 @@ def test_lines_of_good_files_are_found_without_a_shuffle(spark, small):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_only_rows_of_new_bars_are_put_in_order(spark, small):
+    plan = executed_plan(jobs.new_bars(spark, small))
+    assert re.search(r"BroadcastHashJoin \[symbol[^\n]*trade_date[^\n]*LeftSemi", plan)
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     root = data_dir("odd")
     bars = tables.price_history(spark, root)

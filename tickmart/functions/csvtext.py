@@ -24,7 +24,7 @@ def split_fields(line: Column) -> Column:
     take the pattern and have their fields unquoted.
     """
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(F.instr(line, '"') > 0, F.transform(quoted, unquote)).otherwise(F.split(line, ",", -1))
+    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:

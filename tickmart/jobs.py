@@ -317,7 +317,7 @@ def _new_bars(spark: SparkSession, root: str, checked: DataFrame | None = None)
     if checked is None:
         checked = loading.checked_lines(*_landing(spark, root))
     accepted = loading.without_bad_files(checked)
-    return loading.new_bars(loading.first_write_wins(accepted), tables.price_history(spark, root))
+    return loading.first_write_wins(loading.rows_of_new_bars(accepted, tables.price_history(spark, root)))
 
 
 def new_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -410,7 +410,7 @@ def restate_history(spark: SparkSession, root: str, path: str | None = None) ->
     path = path or new_work_dir(spark, "restated-bars")
     rows = loading.accepted_rows(*_landing(spark, root))
     stored = tables.price_history(spark, root)
-    combined = loading.combined_bars(stored, loading.new_bars(loading.first_write_wins(rows), stored))
+    combined = loading.combined_bars(stored, loading.first_write_wins(loading.rows_of_new_bars(rows, stored)))
     restated.restate_history(combined, rows, tables.landing_files(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -447,7 +447,7 @@ def bars_with_name_in_force(spark: SparkSession, root: str) -> DataFrame:
     """Stored and newly loaded bars under the company name in force on their day."""
     rows, stored = loading.accepted_rows(*_landing(spark, root)), tables.price_history(spark, root)
     names = history.company_name_history(rows, tables.landing_files(spark, root), stored)
-    bars = loading.combined_bars(stored, loading.new_bars(loading.first_write_wins(rows), stored))
+    bars = loading.combined_bars(stored, loading.first_write_wins(loading.rows_of_new_bars(rows, stored)))
     return revisions.bars_with_name_in_force(bars, names)
 
 

@@ -11,11 +11,14 @@ aggregate per path joined back to the lines; first-write-wins is a grouped
 ``min`` over a struct ordered by (path, line_no). Both aggregate partially
 inside each task, so a key landed by many files (an index carried by every
 feed), or one very large file, is reduced before the shuffle instead of
-piling up in one task.
+piling up in one task. A load orders only the rows of keys not stored yet.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,14 +94,21 @@ def to_raw_schema(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def violations(typed: DataFrame) -> Column:
-    """The raw-table rules a typed row breaks, in a fixed order."""
-    rules = [F.when(F.col("field_count") != F.col("header_count"), F.lit("fields"))]
-    rules += [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in REQUIRED_ORDER]
-    rules += [
-        F.when(F.char_length("symbol") > schemas.SYMBOL_MAX_CHARS, F.lit("length:symbol")),
-        F.when(F.char_length("company_name") > schemas.COMPANY_MAX_CHARS, F.lit("length:company_name")),
-    ]
-    return F.array_compact(F.array(*rules))
+    """The raw-table rules a typed row breaks, in a fixed order.
+
+    The list is put together only for rows that break one, as nearly none does.
+    """
+    rules = {"fields": F.col("field_count") != F.col("header_count")}
+    rules |= {f"null:{c}": F.col(c).isNull() for c in REQUIRED_ORDER}
+    rules |= {
+        "length:symbol": F.char_length("symbol") > schemas.SYMBOL_MAX_CHARS,
+        "length:company_name": F.char_length("company_name") > schemas.COMPANY_MAX_CHARS,
+    }
+    broken = F.array_compact(F.array(*[F.when(breaks, F.lit(name)) for name, breaks in rules.items()]))
+    return F.when(reduce(or_, rules.values()), broken).otherwise(F.array().cast("array<string>"))
+
+
+IS_BAD = "size(violations) > 0 as bad"
 
 
 def typed_with_violations(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -107,20 +117,20 @@ def typed_with_violations(files: DataFrame, lines: DataFrame) -> DataFrame:
     return typed.select(*TYPED_COLUMNS, violations(typed).alias("violations"))
 
 
-def checked_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Typed lines with the rules they break, written once to a work folder.
+def checked_lines(files: DataFrame, lines: DataFrame, columns: list[str] = TYPED_COLUMNS) -> DataFrame:
+    """``columns`` of the typed lines and whether they are ``bad``, written once to a work folder.
 
-    Filters on the rules then read finished columns. Left to the optimizer, they
+    A line is bad if it breaks a rule. Filters on that then read finished columns. Left to the optimizer, they
     would move into the join of lines and headers, where the condition splits
     each line again for every field.
     """
-    return stored(typed_with_violations(files, lines), "checked-lines")
+    return stored(typed_with_violations(files, lines).selectExpr(*columns, IS_BAD), "checked-lines")
 
 
 def check_constraints(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per typed line that breaks at least one rule, with the rules."""
-    checked = checked_lines(files, lines)
-    return checked.where(F.size("violations") > 0).select("path", "line_no", "violations")
+    checked = stored(typed_with_violations(files, lines).select("path", "line_no", "violations"), "broken-rules")
+    return checked.where(F.size("violations") > 0)
 
 
 def file_status(files: DataFrame, lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
@@ -129,16 +139,15 @@ def file_status(files: DataFrame, lines: DataFrame, checked: DataFrame | None =
     ``reason`` is 'missing columns' when the header lacks a required name,
     else 'bad rows' when any line breaks a rule, else NULL (accepted). The
     per-file figures are one grouped aggregate over the typed lines;
-    ``checked`` may pass typed lines with violations already computed (as
-    staged by a load), so the lines are not parsed again.
+    ``checked`` may pass the lines as ``checked_lines`` wrote them, so they
+    are not parsed again.
     """
     listed = landing.listed_files(files).select(
         "path", F.size(landing.missing_columns(F.col("header"))).alias("_missing")
     )
     if checked is None:
-        checked = typed_with_violations(files, lines)
-    per_line = checked.select("path", "line_no", "symbol", (F.size("violations") > 0).alias("bad"))
-    per_file = per_line.groupBy("path").agg(
+        checked = typed_with_violations(files, lines).selectExpr("path", "line_no", "symbol", IS_BAD)
+    per_file = checked.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("bad").alias("bad_rows"),
         F.min_by("symbol", "line_no").alias("ticker"),
@@ -171,17 +180,18 @@ def without_bad_files(checked: DataFrame) -> DataFrame:
     broadcasts them and leaves the lines where they are. If they are too many,
     both sides shuffle on ``path`` and a large file's partition is split.
     """
-    bad = stored(checked.where(F.size("violations") > 0).select("path").distinct(), "bad-files")
-    return checked.join(bad, "path", "left_anti").select(*TYPED_COLUMNS)
+    bad = stored(checked.where("bad").select("path").distinct(), "bad-files")
+    return checked.join(bad, "path", "left_anti").drop("bad")
 
 
-def accepted_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
+def accepted_rows(files: DataFrame, lines: DataFrame, columns: list[str] = TYPED_COLUMNS) -> DataFrame:
     """Typed rows of accepted files only (``union_snapshots``).
 
     A file is dropped when any of its rows breaks a rule. Files whose header
-    lacks a name never reach this point. Each line is parsed once.
+    lacks a name never reach this point. Each line is parsed once. All its
+    fields are checked, but only ``columns`` (with ``path``) are kept.
     """
-    return without_bad_files(checked_lines(files, lines))
+    return without_bad_files(checked_lines(files, lines, columns))
 
 
 def first_write_wins(rows: DataFrame, priority: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -210,6 +220,20 @@ def new_bars(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return new.select(*winners.columns)
 
 
+def rows_of_new_bars(rows: DataFrame, bars: DataFrame) -> DataFrame:
+    """The landed rows whose key is not among the stored ``bars`` yet.
+
+    Every file repeats years of stored history. The new keys are found from the
+    keys alone and written beforehand, so their size is known: Spark broadcasts
+    a usual load's few and only their rows need to be put in order. An empty
+    table lacks all keys, so nothing is looked up.
+    """
+    if bars.isEmpty():
+        return rows
+    keys = stored(new_bars(rows.select(*schemas.KEY).distinct(), bars), "new-keys")
+    return rows.join(keys, schemas.KEY, "left_semi").select(*rows.columns)
+
+
 def load_stats(status: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per listed file: ticker, bars inserted, and rows skipped.
 

@@ -55,8 +55,8 @@ def _load_time(at: dt.datetime | str | None) -> Column:
 def plan_new_bars(files: DataFrame, staged: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(status, new)``: per-file verdicts and the bars a load would append."""
     status = loading.file_status(files, None, checked=staged)
-    winners = loading.first_write_wins(loading.without_bad_files(staged))
-    return status, loading.new_bars(winners, stored)
+    rows = loading.rows_of_new_bars(loading.without_bad_files(staged), stored)
+    return status, loading.first_write_wins(rows)
 
 
 # Lines per block when numbering new bars: a file's positions are counted in

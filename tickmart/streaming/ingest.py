@@ -42,9 +42,8 @@ def load_batch(files: DataFrame, lines: DataFrame, raw: RawTable, loaded_at=None
     files = files.checkpoint(eager=True)
     staged = loading.checked_lines(files, lines)
     status = loading.file_status(files, None, checked=staged).checkpoint(eager=True)
-    rows = loading.without_bad_files(staged).join(files.select("path", "modified_at"), "path")
-    winners = loading.first_write_wins(rows, STREAM_PRIORITY).drop("modified_at")
-    new = loading.new_bars(winners, raw.read())
+    rows = loading.rows_of_new_bars(loading.without_bad_files(staged), raw.read())
+    new = loading.first_write_wins(rows.join(files.select("path", "modified_at"), "path"), STREAM_PRIORITY).drop("modified_at")
     first_id = raw.max_id() + 1
     staged = load.number_new_bars(new, first_id, loaded_at).checkpoint(eager=True)
     raw.append(staged)
