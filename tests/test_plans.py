@@ -6,7 +6,7 @@ import re
 
 from conftest import assert_same_rows, data_dir
 from tickmart import jobs, schemas
-from tickmart.operators import loading, metrics, reports
+from tickmart.operators import loading, metrics, reports, restated
 from tickmart.sources import landing, tables
 
 
@@ -75,6 +75,12 @@ def test_only_rows_of_new_bars_are_put_in_order(spark, small):
     assert re.search(r"BroadcastHashJoin \[symbol[^\n]*trade_date[^\n]*LeftSemi", plan)
 
 
+def test_newest_files_are_found_without_moving_the_rows(spark, small):
+    files, lines = tables.landing_files(spark, small), tables.landing_lines(spark, small)
+    plan = executed_plan(restated.newest_snapshot(loading.accepted_rows(files, lines), files))
+    assert "LeftSemi" in plan and not re.search(r"hashpartitioning\(symbol#\d+, path", plan)
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     root = data_dir("odd")
     bars = tables.price_history(spark, root)

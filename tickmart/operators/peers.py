@@ -11,20 +11,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.operators import trends
 
-BLOCK_SYMBOLS = 512
+# Each symbol's returns are sent to every block, so blocks are as large as a task's memory easily holds.
+BLOCK_SYMBOLS = 1024
 
 
-def _matrix(rows: pa.Table, days: dict) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Returns by symbol and day, less each symbol's mean, and where there is one."""
+    days = np.unique(pc.list_flatten(rows["days"]).to_numpy())
     values, known = np.zeros((len(rows), len(days))), np.zeros((len(rows), len(days)))
-    for i, (dates, returns) in enumerate(zip(rows["days"].to_pylist(), rows["returns"], strict=True)):
+    for i, (dates, returns) in enumerate(zip(rows["days"], rows["returns"], strict=True)):
         own = returns.values.to_numpy(zero_copy_only=False)
-        at = [days[d] for d in dates]
+        at = np.searchsorted(days, dates.values.to_numpy())
         values[i, at], known[i, at] = own - own.mean(), 1
     return values, known
 
@@ -42,9 +45,10 @@ def correlations(a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarra
     with np.errstate(invalid="ignore", divide="ignore"):
         found = (a @ b.T - sum_a * sum_b / days) / np.sqrt(spread_a * spread_b)
     # Rounding can leave a trace of spread where there is none: look at those pairs' returns themselves.
-    for i, j in np.argwhere((spread_a <= 1e-9 * square_a) | (spread_b <= 1e-9 * square_b)):
+    found[common == 0] = np.nan
+    for i, j in np.argwhere((common > 0) & ((spread_a <= 1e-9 * square_a) | (spread_b <= 1e-9 * square_b))):
         both = (in_a[i] > 0) & (in_b[j] > 0)
-        if not both.any() or np.ptp(a[i, both]) == 0 or np.ptp(b[j, both]) == 0:
+        if np.ptp(a[i, both]) == 0 or np.ptp(b[j, both]) == 0:
             found[i, j] = np.nan
     return np.clip(found, -1, 1), common.astype("i8")
 
@@ -56,9 +60,9 @@ def correlated_symbols(bars: DataFrame, n: int = 5, min_days: int = 60) -> DataF
     the coefficient to 6 places, then by name. A symbol's returns are one row, as
     long as its calendar.
     """
-    daily = bars.select("symbol", "trade_date", trends.bar_return().alias("r")).where("r is not null")
-    series = daily.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("trade_date", "r"))).alias("s"))
-    series = series.select("symbol", F.col("s.trade_date").alias("days"), F.col("s.r").alias("returns")).where(F.size("days") >= min_days)
+    daily = bars.select("symbol", F.unix_date("trade_date").alias("day"), trends.bar_return().alias("r")).where("r is not null")
+    series = daily.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("day", "r"))).alias("s"))
+    series = series.select("symbol", F.col("s.day").alias("days"), F.col("s.r").alias("returns")).where(F.size("days") >= min_days)
     blocks = max(1, math.ceil(bars.select("symbol").distinct().count() / BLOCK_SYMBOLS))
     own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
     # A pair of blocks is named by the smaller, then the larger one.
@@ -68,8 +72,7 @@ def correlated_symbols(bars: DataFrame, n: int = 5, min_days: int = 60) -> DataF
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         home = rows["own"].to_numpy() == rows["a"][0].as_py()
-        days = {d: i for i, d in enumerate(sorted({d for own in rows["days"].to_pylist() for d in own}))}
-        values, known = _matrix(rows, days)
+        values, known = _matrix(rows)
         names = np.array(rows["symbol"].to_pylist(), object)
         same = rows["a"][0].as_py() == rows["b"][0].as_py()
         a, b = np.flatnonzero(home), np.flatnonzero(home if same else ~home)

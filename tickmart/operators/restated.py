@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.functions.numeric import PRICE, RETURN_PCT, percent_change
 from tickmart.operators import loading, metrics
+from tickmart.session import stored
 
 
 def newest_snapshot(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def newest_snapshot(rows: DataFrame, files: DataFrame) -> DataFrame:
     """
     seen = rows.select("symbol", "path").distinct().join(files.select("path", "run_date"), "path")
     newest = seen.groupBy("symbol").agg(F.max(F.struct("run_date", "path"))["path"].alias("path"))
-    own = rows.join(newest, ["symbol", "path"], "left_semi")
+    # One row per symbol, written beforehand: Spark knows its size and leaves the rows in place.
+    own = rows.join(stored(newest, "newest-files"), ["symbol", "path"], "left_semi")
     first = F.min(F.struct("line_no", *schemas.PRICE_COLUMNS))
     return own.groupBy("symbol", "trade_date").agg(first.alias("snapshot"))
 
