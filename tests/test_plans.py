@@ -81,6 +81,13 @@ def test_newest_files_are_found_without_moving_the_rows(spark, small):
     assert "LeftSemi" in plan and not re.search(r"hashpartitioning\(symbol#\d+, path", plan)
 
 
+def test_headers_are_read_without_splitting_files_into_lines(spark):
+    texts = spark.createDataFrame([("/in/landing/a_raw_2024-01-02.csv", None, 4, "a,b\n1,2\n")], "uri string, modified_at timestamp_ntz, size_bytes long, value string")
+    files, lines = landing.split_landing_texts(texts, "/in")
+    assert "split(" not in files._jdf.queryExecution().optimizedPlan().toString()
+    assert files.first()["header"] == "a,b" and [tuple(r) for r in lines.collect()] == [("landing/a_raw_2024-01-02.csv", 1, "1,2")]
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     root = data_dir("odd")
     bars = tables.price_history(spark, root)

@@ -133,21 +133,22 @@ def split_landing_texts(texts: DataFrame, base: str) -> tuple[DataFrame, DataFra
     ticker's history, so a file is a bounded unit of work.
     """
     rel = _relative_path(base.rstrip("/"))
-    # Every line ends with a newline; drop the last one, then split.
-    arrays = texts.select(
+    named = texts.select(
         rel(F.col("uri")).alias("path"),
         "modified_at",
         "size_bytes",
-        F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n", -1).alias("_all"),
+        "value",
     )
-    files = arrays.select(
+    files = named.select(
         "path",
         F.to_date(F.regexp_extract("path", r"_raw_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)).alias("run_date"),
         "modified_at",
         "size_bytes",
-        F.coalesce(F.element_at("_all", 1), F.lit("")).alias("header"),
+        F.substring_index("value", "\n", 1).alias("header"),
     )
-    lines = arrays.select(
+    # Every line ends with a newline; drop the last one, then split.
+    every = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
+    lines = named.select("path", every.alias("_all")).select(
         "path", F.posexplode(F.slice("_all", 2, F.size("_all"))).alias("pos", "line")
     ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     return files, lines

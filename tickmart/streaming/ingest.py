@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tickmart.operators import loading
 from tickmart.plans import load, transform
+from tickmart.session import stored
 from tickmart.sources import landing
 from tickmart.sources.warehouse import RawTable, Warehouse
 
@@ -39,7 +40,8 @@ NO_AGE_LIMIT = "36500d"
 
 def load_batch(files: DataFrame, lines: DataFrame, raw: RawTable, loaded_at=None) -> DataFrame:
     """Load one micro-batch of files; returns the per-file load stats."""
-    files = files.checkpoint(eager=True)
+    # Written beforehand, so the size is known: few files are broadcast and the lines stay in place.
+    files = stored(files.hint("rebalance"), "landed-files")
     staged = loading.checked_lines(files, lines)
     status = loading.file_status(files, None, checked=staged).checkpoint(eager=True)
     rows = loading.rows_of_new_bars(loading.without_bad_files(staged), raw.read())
