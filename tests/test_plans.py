@@ -6,7 +6,7 @@ import re
 
 from conftest import assert_same_rows, data_dir
 from tickmart import jobs, schemas
-from tickmart.operators import loading, metrics, reports, restated
+from tickmart.operators import loading, metrics, reports, restated, revisions
 from tickmart.sources import landing, tables
 
 
@@ -88,6 +88,12 @@ def test_headers_are_read_without_splitting_files_into_lines(spark):
     assert files.first()["header"] == "a,b" and [tuple(r) for r in lines.collect()] == [("landing/a_raw_2024-01-02.csv", 1, "1,2")]
 
 
+def test_revisions_shuffle_the_sightings_once(spark, small):
+    files, lines = tables.landing_files(spark, small), tables.landing_lines(spark, small)
+    plan = executed_plan(revisions.bar_revisions(loading.accepted_rows(files, lines), files, tables.price_history(spark, small)))
+    assert plan.count("Exchange hashpartitioning(symbol") == 1
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     root = data_dir("odd")
     bars = tables.price_history(spark, root)

@@ -26,13 +26,14 @@ def bar_revisions(rows: DataFrame, files: DataFrame, stored: DataFrame) -> DataF
     landed = rows.join(files.select("path", F.col("run_date").alias("day")), "path")
     seen = stored.withColumns({"day": F.to_date("ingested_at"), "path": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")})
     columns = ["day", *schemas.KEY, "path", "line_no", *VALUES]
-    # A null path sorts before all others.
-    first = F.min(F.struct("path", "line_no", F.struct(*VALUES).alias("values")))["values"]
-    daily = seen.select(*columns).union(landed.select(*columns)).groupBy(*schemas.KEY, "day").agg(first.alias("values"))
-    by_day = Window.partitionBy(*schemas.KEY).orderBy("day")
-    starts = daily.withColumn("before", F.lag("values").over(by_day)).where(~F.col("values").eqNullSafe(F.col("before")))
-    until = F.date_sub(F.lead("day").over(by_day), 1)
-    return starts.select(*schemas.KEY, F.col("day").alias("valid_from"), until.alias("valid_to"), "values.*")
+    sightings = seen.select(*columns).union(landed.select(*columns))
+    # All steps share one shuffle and one sort. A null path sorts before all others.
+    in_order = Window.partitionBy(*schemas.KEY).orderBy("day", "path", "line_no", *VALUES)
+    firsts = sightings.withColumn("day_before", F.lag(F.struct("day")).over(in_order)).where(~F.struct("day").eqNullSafe(F.col("day_before")))
+    values = F.struct(*VALUES)
+    starts = firsts.withColumn("before", F.lag(values).over(in_order)).where(~values.eqNullSafe(F.col("before")))
+    until = F.date_sub(F.lead("day").over(in_order), 1)
+    return starts.select(*schemas.KEY, F.col("day").alias("valid_from"), until.alias("valid_to"), *VALUES)
 
 
 def bar_known_at_run(revisions: DataFrame, files: DataFrame) -> DataFrame:
