@@ -94,6 +94,13 @@ def test_revisions_shuffle_the_sightings_once(spark, small):
     assert plan.count("Exchange hashpartitioning(symbol") == 1
 
 
+def test_all_fields_are_checked_when_few_are_kept(spark, small):
+    files, lines = tables.landing_files(spark, small), tables.landing_lines(spark, small)
+    kept = loading.accepted_rows(files, lines, columns=["path", *schemas.KEY])
+    assert kept.columns == ["path", *schemas.KEY]
+    assert_same_rows(kept.collect(), loading.accepted_rows(files, lines).select("path", *schemas.KEY).collect())
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     root = data_dir("odd")
     bars = tables.price_history(spark, root)

@@ -398,7 +398,7 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trading days that only the store or only the vendor has, as runs."""
-    rows = loading.accepted_rows(*_landing(spark, root))
+    rows = loading.accepted_rows(*_landing(spark, root), columns=["path", *schemas.KEY])
     return history.history_gaps(tables.vendor_bars(spark, root), tables.listings(spark, root), rows, tables.price_history(spark, root))
 
 
@@ -433,7 +433,7 @@ def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
 def bar_revisions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write each version of every bar's values, with the time it held, as a table at ``path``."""
     path = path or new_work_dir(spark, "bar-revisions")
-    rows = loading.accepted_rows(*_landing(spark, root))
+    rows = loading.accepted_rows(*_landing(spark, root), columns=["path", "line_no", *schemas.KEY, *revisions.VALUES])
     revisions.bar_revisions(rows, tables.landing_files(spark, root), tables.price_history(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
